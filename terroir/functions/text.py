@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import functools
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terroir.functions.numeric import round_half_away
 
+# Python functions of this module run inside tasks; ship them by value so
+# executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NARROW_NBSP = "\u202f"
 
 

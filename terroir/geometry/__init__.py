@@ -38,6 +38,8 @@ _FUNCTIONS = {
     "terroir_web_chain": ("WebChain", "binary"),
     "terroir_web_geojson": ("WebGeoJson", "string"),
     "terroir_as_geojson": ("AsGeoJson", "string"),
+    "terroir_lonlat_geojson": ("LonLatGeoJson", "string"),
+    "terroir_lonlat_snap": ("LonLatSnap", "binary"),
     "terroir_extent": ("Extent", "struct<xmin:double,ymin:double,xmax:double,ymax:double>"),
     "terroir_is_valid": ("IsValid", "boolean"),
     "terroir_is_empty": ("IsEmpty", "boolean"),
@@ -155,12 +157,23 @@ def as_geojson(geom) -> Column:
     return _call("terroir_as_geojson", geom)
 
 
+def lonlat_geojson(geom) -> Column:
+    """Lambert-93 geometry reprojected to lon/lat, as GeoJSON geometry text (one decode)."""
+    return _call("terroir_lonlat_geojson", geom)
+
+
+def lonlat_snap(geom, grid: float = 1e-5) -> Column:
+    """Lambert-93 geometry reprojected to lon/lat and snapped to a degree grid (one decode)."""
+    return _call("terroir_lonlat_snap", geom, F.lit(float(grid)))
+
+
 def extent(geom) -> Column:
     """Struct (xmin, ymin, xmax, ymax) over every vertex; NULL for NULL or empty."""
     return _call("terroir_extent", geom)
 
 
 def is_valid(geom) -> Column:
+    """OGC validity of a geometry."""
     return _call("terroir_is_valid", geom)
 
 
