@@ -20,6 +20,7 @@ from terroir.operators.labels import (
     enrich_features,
     label_codes,
 )
+from terroir.operators.partitioning import spread_for_cpu
 from terroir.operators.ranking import (
     dominant_by_zone,
     major_categories,
@@ -42,6 +43,7 @@ __all__ = [
     "rank_within",
     "roll_up",
     "share_of_total",
+    "spread_for_cpu",
     "surface_totals",
     "top_k_in_group",
     "top_n_other",

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from terroir import geometry
 from terroir.functions import file_slug, hectares_3, stats_slug
-from terroir.operators import broadcast_if_small
+from terroir.operators import broadcast_if_small, spread_for_cpu
 from terroir.plans.crops import crop_stats, crop_dictionary, commune_stats
 from terroir.plans.cover import commune_cover_stats, cover_stats
 from terroir.plans.shapes import WEB_GRID_DEG, WEB_TOLERANCE_M
@@ -177,7 +177,7 @@ def export_by_commune(
     if fs.exists(folder):
         raise FileExistsError(folder)
 
-    named = present.where(F.col("nom_officiel").isNotNull())
+    named = spread_for_cpu(present.where(F.col("nom_officiel").isNotNull()), key)
     slugs = broadcast_if_small(manifest.select(F.col("commune").alias("_commune"), "slug"))
     text = feature_text(F.struct(*properties), geometry.web_geojson("geom", tolerance, grid))
     rows = named.select(F.col("nom_officiel"), text.alias("feature"))
@@ -225,7 +225,7 @@ def export_all_parcels(parcels: DataFrame, path: str, parts: int | None = None)
     spark = parcels.sparkSession
     geometry.register(spark)
     props = F.struct(F.col("code_cultu").alias("k"), hectares_3(F.col("area")).alias("s"))
-    features = parcels.where(F.col("geom").isNotNull()).select(
+    features = spread_for_cpu(parcels.where(F.col("geom").isNotNull()), "id_parcel").select(
         feature_text(props, geometry.web_geojson("geom", WEB_TOLERANCE_M, WEB_GRID_DEG)).alias("feature"),
         F.monotonically_increasing_id().alias("_seq"),
     )

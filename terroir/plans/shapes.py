@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from terroir import geometry
 from terroir.functions import hectares_3, lambert93_to_lonlat
-from terroir.operators import zone_extent
+from terroir.operators import spread_for_cpu, zone_extent
 from terroir.sinks import feature_text
 from terroir.sources import read_cover, read_parcels
 
@@ -22,9 +22,10 @@ WEB_TOLERANCE_M = 10.0
 WEB_GRID_DEG = 1e-5
 
 
-def _features(df: DataFrame) -> DataFrame:
+def _features(df: DataFrame, key: str) -> DataFrame:
+    """Rows with geometry, spread over the cores for the per-row geometry work."""
     geometry.register(df.sparkSession)
-    return df.where(F.col("geom").isNotNull())
+    return spread_for_cpu(df.where(F.col("geom").isNotNull()), key)
 
 
 def parcel_feature_properties(parcels: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def cover_feature_properties_job(spark: SparkSession, root: str) -> DataFrame:
 
 def parcel_areas(parcels: DataFrame) -> DataFrame:
     """Planar area (m²) measured on every parcel geometry, not read from the stored column."""
-    return _features(parcels).select("id_parcel", geometry.area("geom").alias("geom_area"))
+    return _features(parcels, "id_parcel").select("id_parcel", geometry.area("geom").alias("geom_area"))
 
 
 def parcel_areas_job(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +74,7 @@ def feature_centres_lonlat_job(spark: SparkSession, root: str) -> DataFrame:
 
 def parcels_lonlat(parcels: DataFrame) -> DataFrame:
     """Every parcel geometry with each vertex reprojected to lon/lat, structure unchanged."""
-    return _features(parcels).select("id_parcel", geometry.to_lonlat("geom").alias("geom_lonlat"))
+    return _features(parcels, "id_parcel").select("id_parcel", geometry.to_lonlat("geom").alias("geom_lonlat"))
 
 
 def parcels_lonlat_job(spark: SparkSession, root: str) -> DataFrame:
@@ -82,7 +83,7 @@ def parcels_lonlat_job(spark: SparkSession, root: str) -> DataFrame:
 
 def simplified_parcels(parcels: DataFrame, tolerance: float = WEB_TOLERANCE_M) -> DataFrame:
     """Every parcel geometry simplified at ``tolerance`` metres, topology preserved."""
-    return _features(parcels).select("id_parcel", geometry.simplify("geom", tolerance).alias("geom_simple"))
+    return _features(parcels, "id_parcel").select("id_parcel", geometry.simplify("geom", tolerance).alias("geom_simple"))
 
 
 def simplified_parcels_job(spark: SparkSession, root: str) -> DataFrame:
@@ -91,7 +92,7 @@ def simplified_parcels_job(spark: SparkSession, root: str) -> DataFrame:
 
 def repaired_parcels(parcels: DataFrame) -> DataFrame:
     """Every parcel geometry made valid; self-crossing rings become valid parts."""
-    return _features(parcels).select("id_parcel", geometry.make_valid("geom").alias("geom_valid"))
+    return _features(parcels, "id_parcel").select("id_parcel", geometry.make_valid("geom").alias("geom_valid"))
 
 
 def repaired_parcels_job(spark: SparkSession, root: str) -> DataFrame:
@@ -100,7 +101,7 @@ def repaired_parcels_job(spark: SparkSession, root: str) -> DataFrame:
 
 def snapped_parcels(parcels: DataFrame, grid: float = WEB_GRID_DEG) -> DataFrame:
     """Every parcel geometry in lon/lat snapped to a ``grid``-degree grid, kept valid."""
-    return _features(parcels).select("id_parcel", geometry.lonlat_snap("geom", grid).alias("geom_grid"))
+    return _features(parcels, "id_parcel").select("id_parcel", geometry.lonlat_snap("geom", grid).alias("geom_grid"))
 
 
 def snapped_parcels_job(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +113,7 @@ def web_geometries(df: DataFrame, key: str, tolerance: float = WEB_TOLERANCE_M,
 
     Shapes that collapse are kept, as empty geometries.
     """
-    return _features(df).select(key, geometry.web_chain("geom", tolerance, grid).alias("geom_web"))
+    return _features(df, key).select(key, geometry.web_chain("geom", tolerance, grid).alias("geom_web"))
 
 
 def web_parcel_geometries_job(spark: SparkSession, root: str) -> DataFrame:
@@ -125,7 +126,7 @@ def web_cover_geometries_job(spark: SparkSession, root: str) -> DataFrame:
 
 def parcel_geojson_features(parcels: DataFrame) -> DataFrame:
     """Every parcel as GeoJSON Feature text: ``k``, ``s`` and its geometry in lon/lat."""
-    features = _features(parcels)
+    features = _features(parcels, "id_parcel")
     props = F.struct(F.col("code_cultu").alias("k"), hectares_3(F.col("area")).alias("s"))
     return features.select("id_parcel", feature_text(props, geometry.lonlat_geojson("geom")).alias("feature"))
 
@@ -136,7 +137,7 @@ def parcel_geojson_features_job(spark: SparkSession, root: str) -> DataFrame:
 
 def commune_extent(parcels: DataFrame) -> DataFrame:
     """Bounds over every vertex of each commune's parcel geometry, in Lambert-93 metres."""
-    rows = _features(parcels).where(F.col("nom_officiel").isNotNull())
+    rows = _features(parcels, "id_parcel").where(F.col("nom_officiel").isNotNull())
     boxed = rows.select(F.col("nom_officiel").alias("commune"), geometry.extent("geom").alias("_extent"))
     return zone_extent(boxed, "commune")
 

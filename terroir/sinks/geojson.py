@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ COLLECTION_HEADER = '{"type":"FeatureCollection","features":['
 COLLECTION_FOOTER = "]}"
 EMPTY_COLLECTION = COLLECTION_HEADER + COLLECTION_FOOTER
 POINTER = "CURRENT"
+RENAME_THREADS = 16
 
 
 def feature_text(properties: Column, geometry_json: Column) -> Column:
@@ -84,16 +86,17 @@ def write_collections(lines: DataFrame, group: str, target_dir: str, suffix: str
         .text(staging)
     )
     fs.mkdirs(target_dir)
-    written = []
     prefix = f"{group}="
+    moves = []
     for part in fs.glob(f"{staging}/{group}=*/part-*"):
         folder = part.rsplit("/", 2)[-2]
-        name = _unescape(folder[len(prefix):])
-        dst = f"{target_dir}/{name}{suffix}"
-        fs.rename(part, dst)
-        written.append(dst)
+        moves.append((part, f"{target_dir}/{_unescape(folder[len(prefix):])}{suffix}"))
+    # Renames are metadata calls; on object stores each takes a round trip, so
+    # they are issued concurrently.
+    with ThreadPoolExecutor(max_workers=RENAME_THREADS) as pool:
+        list(pool.map(lambda m: fs.rename(*m), moves))
     fs.delete_own(staging)
-    return written
+    return [dst for _, dst in moves]
 
 
 def publish_run(spark, out_dir: str, run_id: str) -> None:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-from collections import Counter
 
 import duckdb
 
@@ -47,12 +46,30 @@ def spark_rows(df) -> list[tuple]:
     return out
 
 
-def same_multiset(left: list[tuple], right: list[tuple], digits: int = 9) -> tuple[bool, str]:
-    """Compares rows as multisets, floats to ``digits`` significant digits."""
-    a = Counter(tuple(_norm(v, digits) for v in r) for r in left)
-    b = Counter(tuple(_norm(v, digits) for v in r) for r in right)
-    if a == b:
-        return True, ""
-    only_a = list((a - b).items())[:3]
-    only_b = list((b - a).items())[:3]
-    return False, f"only in first: {only_a}; only in second: {only_b}; sizes {sum(a.values())} vs {sum(b.values())}"
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def _sort_key(row: tuple) -> tuple:
+    return tuple((v is None, repr(type(v)), v if not isinstance(v, float) else round(v, 4)) for v in row)
+
+
+def same_multiset(left: list[tuple], right: list[tuple], rel: float = 1e-9) -> tuple[bool, str]:
+    """Compares rows as multisets; floats may differ by a relative ``rel``.
+
+    Sums of doubles depend on the order of addition, which differs between engines.
+    """
+    a = sorted((tuple(_norm(v, 17) for v in r) for r in left), key=_sort_key)
+    b = sorted((tuple(_norm(v, 17) for v in r) for r in right), key=_sort_key)
+    if len(a) != len(b):
+        return False, f"sizes {len(a)} vs {len(b)}; first rows {a[:2]} vs {b[:2]}"
+    for x, y in zip(a, b):
+        if not _close(x, y, rel):
+            return False, f"row {x} differs from {y}"
+    return True, ""
