@@ -7,12 +7,12 @@ commune-level figure comes from one pre-aggregation per (commune, code).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terroir.functions import code_group, hectares_3, stats_slug
 from terroir.functions.projection import lambert93_to_lonlat
-from terroir.operators import dominant_by_zone, rank_within, roll_up, share_of_total, surface_totals, top_k_in_group
+from terroir.operators import rank_within, roll_up, share_of_total, surface_totals, top_k_in_group
 from terroir.sources import read_cover
 
 # Six-slot categorical palette of the land cover map, in group rank order.
@@ -60,24 +60,31 @@ def commune_cover_group_ranks_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def commune_cover_stats(cover: DataFrame) -> DataFrame:
-    """Per commune: polygons, hectares, distinct codes, dominant group and lon/lat centre."""
-    grain = _commune_grain(cover)
-    dominant = dominant_by_zone(_group_surfaces(grain), "commune", "cs_top", "surface_top").select(
-        F.col("commune").alias("_dom_commune"), F.col("cs_top").alias("cs_top_dominant")
-    )
+    """Per commune: polygons, hectares, distinct codes, dominant group and lon/lat centre.
+
+    Same plan as the parcel commune statistics: one map-side combined aggregation per
+    (commune, code), one partitioning of that small table by commune, then windows and
+    the final aggregation without another shuffle.
+    """
+    grain = _commune_grain(cover).withColumn("cs_top", code_group(F.col("cs24"))).repartition("commune")
+    group_area = F.sum("area").over(Window.partitionBy("commune", "cs_top"))
+    order = Window.partitionBy("commune").orderBy(
+        F.col("_group_area").desc_nulls_last(), F.col("cs_top").asc_nulls_last()
+    ).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = grain.withColumn("_group_area", group_area).withColumn("_dominant", F.first("cs_top").over(order))
     n = F.sum("n_bbox")
     x = F.when(n > 0, (F.sum("sum_xmin") / n + F.sum("sum_xmax") / n) / F.lit(2.0))
     y = F.when(n > 0, (F.sum("sum_ymin") / n + F.sum("sum_ymax") / n) / F.lit(2.0))
     lon, lat = lambert93_to_lonlat(x, y)
-    per_commune = grain.groupBy("commune").agg(
+    per_commune = ranked.groupBy("commune").agg(
         F.sum("n").alias("n_polygones"),
         (F.sum("area") / F.lit(10000.0)).alias("surface_ha"),
         F.count("cs24").alias("n_codes"),
+        F.first("_dominant").alias("cs_top_dominant"),
         lon.alias("lon"),
         lat.alias("lat"),
     )
-    joined = per_commune.join(dominant, per_commune["commune"] == dominant["_dom_commune"], "inner")
-    return joined.select(
+    return per_commune.select(
         "commune",
         stats_slug(F.col("commune")).alias("slug"),
         "n_polygones",

@@ -8,7 +8,7 @@ measure shapes, so the Parquet scan prunes it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terroir import geometry
@@ -25,7 +25,6 @@ from terroir.functions import (
 )
 from terroir.operators import (
     broadcast_if_small,
-    dominant_by_zone,
     enrich_features,
     label_codes,
     major_categories,
@@ -223,21 +222,32 @@ def commune_stats(parcels: DataFrame, dictionary: DataFrame) -> DataFrame:
 
     The dominant chapter is taken over all rows of the name, whatever the department.
     The centre is the mean of bounding-box centres, reprojected to lon/lat.
+
+    Plan: the fact rows are pre-aggregated per (commune, department, code, chapter)
+    with map-side combining (one shuffle), that small table is partitioned once by
+    commune, and the chapter surfaces, the dominant chapter, the sums and the
+    distinct code count are all computed on that partitioning without another shuffle.
     """
-    grain = _commune_grain(parcels, dictionary)
-    dominant = dominant_by_zone(_chapter_surfaces(grain), "commune", "nom_chapitre", "surface_chapitre").select(
-        F.col("commune").alias("_dom_commune"), F.col("nom_chapitre").alias("chapitre_dominant")
+    grain = _commune_grain(parcels, dictionary).repartition("nom_officiel")
+    chapter_area = F.sum("area").over(Window.partitionBy("nom_officiel", "nom_chapitre"))
+    order = Window.partitionBy("nom_officiel").orderBy(
+        F.col("_chapter_area").desc_nulls_last(), F.col("nom_chapitre").asc_nulls_last()
+    ).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = grain.withColumn("_chapter_area", chapter_area).withColumn(
+        "_dominant", F.first("nom_chapitre").over(order)
     )
     lon, lat = _centre()
-    per_commune = grain.groupBy(F.col("nom_officiel").alias("commune"), F.col("code_insee_du_departement").alias("departement")).agg(
+    per_commune = ranked.groupBy(
+        F.col("nom_officiel").alias("commune"), F.col("code_insee_du_departement").alias("departement")
+    ).agg(
         F.sum("n").alias("n_parcelles"),
         (F.sum("area") / F.lit(10000.0)).alias("surface_ha"),
         F.count_distinct("code_cultu").alias("n_cultures"),
+        F.first("_dominant").alias("chapitre_dominant"),
         lon.alias("lon"),
         lat.alias("lat"),
     )
-    joined = per_commune.join(dominant, per_commune["commune"] == dominant["_dom_commune"], "inner")
-    return joined.select(
+    return per_commune.select(
         "commune",
         stats_slug(F.col("commune")).alias("slug"),
         "departement",
