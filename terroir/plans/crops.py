@@ -521,29 +521,40 @@ def highlight_features(parcels: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def _major_names(entries: DataFrame) -> DataFrame:
-    return entries.where(~F.col("is_other")).select(F.col("entry").alias("_major"))
+    """The major crop names of the selector. Each holds at least the threshold share of
+    the surface, so there are at most ``1 / threshold`` of them: safe to broadcast."""
+    return F.broadcast(entries.where(~F.col("is_other")).select(F.col("entry").alias("_major")))
 
 
 def crop_highlight_all(parcels: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Count, rounded hectares and share of the highlighted parcels for every selector entry.
 
-    Each feature falls in the entry of its crop name, or in the "others" entry when
-    its name is not major; one aggregation serves every entry.
+    Each feature falls in the bucket of its crop name when that name is major, else
+    in the "others" bucket; one aggregation over the features serves every entry,
+    and the grand total is summed from the (at most 1 / threshold + 1) buckets.
     """
     entries = major_crops(crop_name_surfaces(parcels, dictionary))
     features = highlight_features(parcels, dictionary)
     majors = _major_names(entries)
-    tagged = features.join(broadcast_if_small(majors), features["nom_culture"] == majors["_major"], "left")
+    tagged = features.join(majors, features["nom_culture"] == majors["_major"], "left")
     bucket = F.coalesce(F.col("_major"), F.lit(OTHER_CROPS))
     per_bucket = tagged.groupBy(bucket.alias("selection")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("s").alias("surface")
     )
-    total = features.agg(F.sum("s").alias("_total"))
-    joined = entries.select(F.col("entry").alias("selection")).join(per_bucket, "selection", "left").crossJoin(total)
+    # Entries and buckets together are at most 2 / threshold + 2 rows: regroup them,
+    # take the grand total as a window over them and keep the selector's entries.
+    rows = entries.select(
+        F.col("entry").alias("selection"), F.lit(0).cast("long").alias("n"), F.lit(None).cast("double").alias("surface"),
+        F.lit(True).alias("_entry"),
+    ).unionByName(per_bucket.select("selection", "n", "surface", F.lit(False).alias("_entry")))
+    merged = rows.groupBy("selection").agg(
+        F.sum("n").alias("n"), F.sum("surface").alias("surface"), F.max("_entry").alias("_entry")
+    )
+    with_total = merged.withColumn("_total", F.sum("surface").over(Window.partitionBy()))
     surface = F.coalesce(F.col("surface"), F.lit(0.0))
-    return joined.select(
+    return with_total.where("_entry").select(
         "selection",
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        F.col("n").cast("long").alias("n"),
         surface.alias("surface"),
         guarded_share(surface, F.col("_total")).alias("part"),
     )
@@ -557,12 +568,12 @@ def crop_highlight(parcels: DataFrame, dictionary: DataFrame, selected: str) ->
     """Count, rounded hectares and share of the features of one selected crop name.
 
     Selecting the "others" entry highlights every feature whose name is not major,
-    NULL names included.
+    NULL names included. One pass over the features gives the selection and the total.
     """
     features = highlight_features(parcels, dictionary)
     if selected == OTHER_CROPS:
         majors = _major_names(major_crops(crop_name_surfaces(parcels, dictionary)))
-        tagged = features.join(broadcast_if_small(majors), features["nom_culture"] == majors["_major"], "left")
+        tagged = features.join(majors, features["nom_culture"] == majors["_major"], "left")
         flag = F.col("_major").isNull()
     else:
         tagged = features
