@@ -2,8 +2,8 @@
 
 Windows here run on aggregates (one row per category, or per zone and category),
 never on fact rows. Per-zone windows are partitioned by the zone, so they spread
-over the cluster; whole-table windows (a share of the grand total) are replaced
-by a one-row total joined back, which Spark plans as a broadcast of that row.
+over the cluster; whole-table windows (a share of the grand total) run only on
+aggregates keyed by a category domain, whose size does not grow with the data.
 """
 
 from __future__ import annotations
@@ -19,14 +19,11 @@ from terroir.functions.numeric import guarded_share, share
 def with_total(df: DataFrame, column: str, total_name: str, partition: Sequence[str] = ()) -> DataFrame:
     """Adds the sum of ``column`` over all rows (or per ``partition``) as ``total_name``.
 
-    The total is a separate aggregation joined back, not an unpartitioned window,
-    so no step gathers every row into one task.
+    Meant for aggregates keyed by a category domain (crop codes, cover codes, crop
+    names: hundreds of rows), so the window runs on the aggregate once, with no second
+    pass over the facts. Per-``partition`` totals spread over the cluster.
     """
-    if partition:
-        totals = df.groupBy(*partition).agg(F.sum(column).alias(total_name))
-        return df.join(totals, list(partition), "left")
-    total = df.agg(F.sum(column).alias(total_name))
-    return df.crossJoin(F.broadcast(total))
+    return df.withColumn(total_name, F.sum(column).over(Window.partitionBy(*partition)))
 
 
 def share_of_total(
