@@ -307,3 +307,17 @@ def publish_statistics(spark: SparkSession, root: str, out_dir: str) -> dict[str
         ),
     }
     return written
+
+
+def publish_statistics_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Publishes the dashboards' JSON arrays into ``out_dir`` (a fresh folder by default).
+
+    Returns one row per written file: ``name``, ``path``, ``n_rows`` (rows read back).
+    """
+    target = out_dir or fresh_dir(spark, "statistics")
+    written = publish_statistics(spark, root, target)
+    counts = []
+    for name, path in written.items():
+        counts.append((name, path, read_json_array(spark, path, "_probe string").count()))
+    return spark.createDataFrame(counts, "name string, path string, n_rows bigint")
+
