@@ -16,8 +16,3 @@ _HERE = Path(__file__).parent
 def sql_statements() -> dict[str, str]:
     """Query name -> SQL text, for every ``.sql`` file in this folder."""
     return {p.stem: p.read_text(encoding="utf-8") for p in sorted(_HERE.glob("*.sql"))}
-
-
-def reference_sql() -> dict[str, str]:
-    """Alias of :func:`sql_statements`."""
-    return sql_statements()
