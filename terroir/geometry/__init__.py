@@ -110,6 +110,9 @@ def register(spark: SparkSession) -> None:
 
 
 def _call(name: str, *cols) -> Column:
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        register(active)
     return F.call_function(name, *[c if isinstance(c, Column) else F.col(c) for c in cols])
 
 

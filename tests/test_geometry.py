@@ -137,7 +137,7 @@ def test_web_chain_on_tables_is_valid_and_on_grid(spark, tables):
     checked = web.select(geometry.is_valid("geom_web").alias("v"), geometry.as_text("geom_web").alias("t")).collect()
     assert len(checked) == n_rows
     assert all(r["v"] for r in checked)
-    for r in checked[:200]:
+    for r in checked:
         for x, y in _coords(r["t"]):
             assert abs(x * 1e5 - round(x * 1e5)) < 1e-5 and abs(y * 1e5 - round(y * 1e5)) < 1e-5
             assert -180 <= x <= 180 and -90 <= y <= 90
@@ -148,3 +148,18 @@ def test_areas_of_tables_ignore_stored_column(spark):
     areas = shapes.parcel_areas(parcels)
     assert areas.count() == parcels.where(F.col("geom").isNotNull()).count()
     assert areas.where(F.col("geom_area") < 0).count() == 0
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.01"])
+def test_snapped_tables_on_grid_valid_and_idempotent(spark, tables):
+    parcels = spark.read.parquet(f"{data_dir(tables)}/parcels.parquet").where(F.col("geom").isNotNull())
+    once = parcels.select(geometry.lonlat_snap("geom", 1e-5).alias("g"))
+    twice = once.select(geometry.as_text("g").alias("a"), geometry.as_text(geometry.snap_to_grid("g", 1e-5)).alias("b"))
+    checks = once.select(geometry.is_valid("g").alias("v"), geometry.as_text("g").alias("t")).collect()
+    assert all(r["v"] for r in checks)
+    for r in checks:
+        for x, y in _coords(r["t"]):
+            assert abs(x * 1e5 - round(x * 1e5)) < 1e-5 and abs(y * 1e5 - round(y * 1e5)) < 1e-5
+    for r in twice.collect():
+        # Same vertices; overlay-based snapping may start a ring at another vertex.
+        assert sorted(set(_coords(r["a"]))) == sorted(set(_coords(r["b"])))

@@ -166,3 +166,31 @@ def test_report_text_brute_force(spark):
         assert r["n_text"] == f"{s['n']:,}".replace(",", nb)
         assert r["surface_text"] == f"{half_away(s['surface_ha'], 1):,.1f}".replace(",", nb).replace(".", ",")
         assert r["part_text"] == f"{half_away(s['part'] * 100, 1):.1f}%"
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_roll_ups_conserve_totals(spark, tables):
+    root = data_dir(tables)
+    stats = crops.crop_stats_job(spark, root).collect()
+    total_s = sum(r["surface_ha"] or 0.0 for r in stats)
+    total_n = sum(r["n_parcelles"] for r in stats)
+    for job in (crops.chapter_composition_job, crops.chapter_totals_job):
+        rows = job(spark, root).collect()
+        assert math.isclose(sum(r["surface_ha"] for r in rows), total_s, rel_tol=1e-9)
+        assert sum(r["n_parcelles"] for r in rows) == total_n
+    from terroir.plans import cover
+
+    cstats = cover.cover_stats_job(spark, root).collect()
+    comp = cover.cover_composition_job(spark, root).collect()
+    assert sum(r["n_polygones"] for r in comp) == sum(r["n_polygones"] for r in cstats)
+    assert math.isclose(sum(r["surface_ha"] for r in comp), sum(r["surface_ha"] or 0.0 for r in cstats), rel_tol=1e-9)
+    entries = crops.major_crops_job(spark, root).collect()
+    highlight = crops.crop_highlight_all_job(spark, root).collect()
+    n_features = sum(1 for r in parcels_rows(spark, tables) if r["geom"] is not None)
+    if any(r["is_other"] for r in entries):
+        assert sum(r["n"] for r in highlight) == n_features
+        assert math.isclose(sum(r["part"] for r in highlight), 1.0, rel_tol=1e-9)
+    one = crops.crop_highlight_job(spark, root, "Autres cultures (< 1 % chacune)").first()
+    other = next((r for r in highlight if r["selection"] == "Autres cultures (< 1 % chacune)"), None)
+    if other is not None:
+        assert (one["n"], one["surface"]) == (other["n"], other["surface"])
