@@ -194,3 +194,52 @@ def test_roll_ups_conserve_totals(spark, tables):
     other = next((r for r in highlight if r["selection"] == "Autres cultures (< 1 % chacune)"), None)
     if other is not None:
         assert (one["n"], one["surface"]) == (other["n"], other["surface"])
+
+
+def _parts(geom):
+    kind, body = geom
+    return [body] if kind == "Polygon" else body
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_simplified_parcels_guarantees(spark, tables):
+    from terroir import geometry
+
+    root = data_dir(tables)
+    parcels = spark.read.parquet(f"{root}/parcels.parquet").where(F.col("geom").isNotNull())
+    simple = shapes.simplified_parcels(parcels)
+    joined = parcels.select("id_parcel", "geom").dropDuplicates(["id_parcel"]).join(simple.dropDuplicates(["id_parcel"]), "id_parcel")
+    rows = joined.select(
+        "geom",
+        "geom_simple",
+        geometry.is_valid("geom").alias("valid_in"),
+        geometry.is_valid("geom_simple").alias("valid_out"),
+        geometry.hausdorff_distance("geom", "geom_simple").alias("d"),
+    ).collect()
+    assert rows
+    for r in rows:
+        before, after = read_wkb(r["geom"]), read_wkb(r["geom_simple"])
+        assert before[0] == after[0]
+        pb, pa = _parts(before), _parts(after)
+        assert len(pb) == len(pa)
+        for rings_b, rings_a in zip(pb, pa):
+            assert len(rings_b) == len(rings_a)
+            for ring_b, ring_a in zip(rings_b, rings_a):
+                assert len(ring_a) >= 4
+                index = {p: i for i, p in enumerate(ring_b[:-1])}
+                positions = [index[p] for p in ring_a[:-1]]
+                assert sum(1 for a, b in zip(positions, positions[1:]) if b < a) <= 1
+        assert r["d"] is None or r["d"] <= 10.0 + 1e-9
+        if r["valid_in"]:
+            assert r["valid_out"]
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_repaired_parcels_are_valid(spark, tables):
+    from terroir import geometry
+
+    root = data_dir(tables)
+    repaired = shapes.repaired_parcels_job(spark, root)
+    rows = repaired.select(geometry.is_valid("geom_valid").alias("v")).collect()
+    assert len(rows) == spark.read.parquet(f"{root}/parcels.parquet").where(F.col("geom").isNotNull()).count()
+    assert all(r["v"] for r in rows)
