@@ -24,7 +24,6 @@ from terroir.functions import (
     stats_slug,
 )
 from terroir.operators import (
-    broadcast_if_small,
     enrich_features,
     label_codes,
     major_categories,

@@ -119,7 +119,7 @@ def current_run_dir(spark, out_dir: str) -> str | None:
 def _unescape(value: str) -> str:
     out, i = [], 0
     while i < len(value):
-        if value[i] == "%" and i + 2 < len(value) + 0 and _is_hex(value[i + 1 : i + 3]):
+        if value[i] == "%" and i + 2 < len(value) and _is_hex(value[i + 1 : i + 3]):
             out.append(chr(int(value[i + 1 : i + 3], 16)))
             i += 3
         else:
