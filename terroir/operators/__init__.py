@@ -21,6 +21,7 @@ from terroir.operators.labels import (
     label_codes,
 )
 from terroir.operators.partitioning import spread_for_cpu
+from terroir.operators.selection import flag_selection, select_members
 from terroir.operators.ranking import (
     dominant_by_zone,
     major_categories,
@@ -38,10 +39,12 @@ __all__ = [
     "dictionary_entries",
     "dominant_by_zone",
     "enrich_features",
+    "flag_selection",
     "label_codes",
     "major_categories",
     "rank_within",
     "roll_up",
+    "select_members",
     "share_of_total",
     "spread_for_cpu",
     "surface_totals",

@@ -25,6 +25,7 @@ from terroir.functions import (
 )
 from terroir.operators import (
     enrich_features,
+    flag_selection,
     label_codes,
     major_categories,
     rank_within,
@@ -570,13 +571,11 @@ def crop_highlight(parcels: DataFrame, dictionary: DataFrame, selected: str) ->
     NULL names included. One pass over the features gives the selection and the total.
     """
     features = highlight_features(parcels, dictionary)
+    majors = None
     if selected == OTHER_CROPS:
         majors = _major_names(major_crops(crop_name_surfaces(parcels, dictionary)))
-        tagged = features.join(majors, features["nom_culture"] == majors["_major"], "left")
-        flag = F.col("_major").isNull()
-    else:
-        tagged = features
-        flag = F.coalesce(F.col("nom_culture") == F.lit(selected), F.lit(False))
+    tagged = flag_selection(features, "nom_culture", selected, majors, OTHER_CROPS)
+    flag = F.col("_selected")
     agg = tagged.agg(
         F.count_if(flag).alias("n"),
         F.coalesce(F.sum(F.when(flag, F.col("s"))), F.lit(0.0)).alias("surface"),

@@ -95,3 +95,16 @@ def test_roll_up_conserves_totals(spark, rows):
         assert abs(sum(r["p"] for r in shares) - 1.0) < 1e-9
     else:
         assert all(r["p"] is None for r in shares)
+
+
+def test_select_members_and_flag_selection(spark):
+    from terroir.operators import flag_selection, select_members
+
+    df = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("c", 4)], "k string, v long")
+    members = spark.createDataFrame([("a",), ("c",)], "m string")
+    assert sorted(r["v"] for r in select_members(df, members, "k", "m").collect()) == [1, 4]
+    assert sorted(r["v"] for r in select_members(df, members, "k", "m", negate=True).collect()) == [2, 3]
+    others = flag_selection(df, "k", "OTHER", members, "OTHER").collect()
+    assert sorted(r["v"] for r in others if r["_selected"]) == [2, 3]
+    one = flag_selection(df, "k", "b", None, "OTHER").collect()
+    assert [r["v"] for r in one if r["_selected"]] == [2]
