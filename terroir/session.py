@@ -14,18 +14,18 @@ WORK_CONF = "spark.terroir.workDir"
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent in a local session (as in tests) a fresh local folder
-    is created and recorded in the session, so later calls reuse it. A cluster
-    session without the setting is an error: a machine-local folder is not shared.
+    Without the setting, the folder given to ``SparkContext.setCheckpointDir`` is used. A
+    local session that has neither gets a fresh local folder; a cluster session without
+    one is an error, as a machine-local folder is not shared.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_CONF} to a folder on storage shared by all executors")
         path = tempfile.mkdtemp(prefix="terroir-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
     return path
 
 
