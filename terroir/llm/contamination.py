@@ -20,7 +20,7 @@ EDITS = 0.06
 PASS_CHARS = 4_000_000
 
 _TABLE_BITS = 22
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+_BASE = 0x9E3779B97F4A7C15
 
 
 @dataclass
@@ -53,8 +53,8 @@ class Characters:
         h, step = np.concatenate([self.codes, np.zeros(Q, np.uint32)]).astype(np.uint64), 1
         factor = _BASE
         while step < Q:
-            h[:-step] = h[:-step] * factor + h[step:]
-            factor, step = factor * factor, 2 * step
+            h[:-step] = h[:-step] * np.uint64(factor) + h[step:]
+            factor, step = factor * factor % (1 << 64), 2 * step
         return mixed(h[: len(self.codes)])
 
 
@@ -119,6 +119,10 @@ class Benchmark:
         document_codes = np.zeros(len(pattern) + width, dtype=np.int64) - 1
         a, b = max(start, low), min(start + len(document_codes), high)
         document_codes[a - start : max(b, a) - start] = chars.codes[a : max(b, a)]
+        exact = np.lib.stride_tricks.sliding_window_view(document_codes[: len(pattern) + width - 1], len(pattern))
+        whole = np.flatnonzero((exact == pattern).all(axis=1))
+        if len(whole):
+            return 0, start + int(whole[0]), start + int(whole[0]) + len(pattern)
         lanes = np.arange(width)
         ends = start + lanes
         cost = np.where((ends >= low) & (ends <= high), 0, far)
