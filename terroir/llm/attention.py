@@ -81,14 +81,15 @@ class Attention:
             g[name][found] = np.add.reduceat(dx[order], first, axis=0)
         return g
 
-    def train(self, now: np.ndarray, last: np.ndarray, target: np.ndarray, counted: np.ndarray, batch: int = 64, rate: float = 3e-3, seed: int = 0) -> None:
-        """One pass over the windows with Adam and a falling rate."""
+    def train(self, now: np.ndarray, last: np.ndarray, target: np.ndarray, counted: np.ndarray, steps: int, batch: int = 64, rate: float = 3e-3, seed: int = 0) -> None:
+        """Go over the windows for a number of steps with Adam and a falling rate."""
         m = {k: np.zeros_like(v) for k, v in self.weights.items()}
         s = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        order = np.random.default_rng(seed).permutation(len(now))
-        steps = -(-len(now) // batch)
+        rng, order = np.random.default_rng(seed), np.zeros(0, dtype=np.int64)
         for step in range(steps):
-            rows = order[step * batch : (step + 1) * batch]
+            if not len(order):
+                order = rng.permutation(len(now))
+            rows, order = order[:batch], order[batch:]
             speed = rate * min(1, (step + 1) / 50) * (1 - step / steps) ** 0.5
             for name, g in self.gradient(now[rows], last[rows], target[rows], counted[rows]).items():
                 m[name] += 0.1 * (g - m[name])

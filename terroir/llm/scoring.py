@@ -33,7 +33,7 @@ GROUPS = 32
 EVERY = 32
 #: Texts from which the weights start, at most.
 START_ROWS = 1500
-START_PASSES = 3
+START_STEPS = 1800
 #: Counts of at most so many frequent words go to every task; those of the others are joined.
 FREQUENT = 1 << 20
 
@@ -155,13 +155,13 @@ class LanguageModel:
         last[first[:-1]] = end
         return target, now, last
 
-    def learn(self, ids: np.ndarray, first: np.ndarray, every: int, rate: float) -> int:
-        """Train the attention weights on one of ``every`` windows; returns how many there were."""
+    def learn(self, ids: np.ndarray, first: np.ndarray, every: int, rate: float, steps: int = 0) -> int:
+        """Train the attention weights on one of ``every`` windows, once or for so many steps; returns how many there were."""
         target, now, last = self.inputs(ids, first)
         places, counted = windows(ids, first)
         places, counted = places[every // 2 :: every], counted[every // 2 :: every]
         if len(places):
-            self.attention.train(now[places], last[places], self.class_of[target[places]], counted, rate=rate)
+            self.attention.train(now[places], last[places], self.class_of[target[places]], counted, steps or -(-len(places) // 64), rate=rate)
         return len(places)
 
     def scores(self, ids: np.ndarray, first: np.ndarray, batch: int = 64) -> np.ndarray:
@@ -196,8 +196,7 @@ def learn_model(table: DataFrame, ids: int) -> LanguageModel:
     few = table.where("not held_out").orderBy(F.xxhash64("row")).limit(START_ROWS).select(F.substring("ids", 1, 4000).alias("ids")).toArrow()
     for batch in few.combine_chunks().to_batches():
         for _, ids, first in texts_of(batch, 1 << 24):
-            for _ in range(START_PASSES):
-                model.learn(ids, first, 1, 4e-3)
+            model.learn(ids, first, 1, 4e-3, START_STEPS)
     shared = context.broadcast(model)
 
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
