@@ -50,7 +50,6 @@ _FUNCTIONS = {
     "terroir_hausdorff_distance": ("HausdorffDistance", "double"),
 }
 
-_REGISTERED: set[str] = set()
 
 
 def _spark_jars_dir() -> str:
@@ -96,17 +95,13 @@ def build_jar() -> str:
 
 def register(spark: SparkSession) -> None:
     """Makes the ``terroir_*`` SQL functions available in this session (idempotent)."""
-    key = f"{id(spark._jsparkSession)}"
-    if key in _REGISTERED:
+    if spark.catalog.functionExists(next(reversed(_FUNCTIONS))):
         return
     with _LOCK:
-        if key in _REGISTERED:
-            return
         jar = spark.conf.get("spark.terroir.geometryJar", None) or build_jar()
         spark.sql(f"ADD JAR '{jar}'")
         for name, (cls, rtype) in _FUNCTIONS.items():
             spark.udf.registerJavaFunction(name, f"{_CLASS}${cls}", rtype)
-        _REGISTERED.add(key)
 
 
 def _call(name: str, *cols) -> Column:

@@ -128,6 +128,28 @@ def cover_composition_job(spark: SparkSession, root: str) -> DataFrame:
     return cover_composition(cover_stats(read_cover(spark, root)))
 
 
+GROUP_COLOURS = ("#2a78d6", "#eb6834", "#1baf7a", "#eda100", "#e87ba4", "#008300")
+
+
+def commune_cover_composition(cover: DataFrame) -> DataFrame:
+    """Hectares and polygons per top-level group of every commune.
+
+    Rank and colour are those of the group in the whole table, so a group looks the same in every
+    commune; the six colours start again after the last.
+    """
+    grain = cover.groupBy("nom_officiel", code_group(F.col("cs24")).alias("cs_top")).agg(
+        (F.coalesce(F.sum("area"), F.lit(0.0)) / F.lit(10000.0)).alias("surface_ha"), F.count(F.lit(1)).alias("n_polygones")
+    )
+    ranks = cover_composition(cover_stats(cover)).select("rank", F.col("cs_top").alias("_top"))
+    colour = F.element_at(F.array(*map(F.lit, GROUP_COLOURS)), (F.col("rank") - 1) % len(GROUP_COLOURS) + 1)
+    rows = grain.where(F.col("nom_officiel").isNotNull()).join(ranks, F.col("cs_top").eqNullSafe(F.col("_top")))
+    return rows.select(F.col("nom_officiel").alias("commune"), "cs_top", "surface_ha", "n_polygones", "rank", colour.alias("colour"))
+
+
+def commune_cover_composition_job(spark: SparkSession, root: str) -> DataFrame:
+    return commune_cover_composition(read_cover(spark, root))
+
+
 def cover_group_top_codes(cover_stats_df: DataFrame, k: int = 15) -> DataFrame:
     """Drill-down: the ``k`` cover codes with most surface in every top-level group."""
     order = [F.col("surface_ha").desc_nulls_last(), F.col("code").asc_nulls_last()]

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from terroir import geometry
 from terroir.functions import file_slug, hectares_3, stats_slug
@@ -41,7 +42,8 @@ from terroir.sinks import (
 from terroir.sinks.files import FileSystem
 from terroir.sinks.json_array import bracketed_lines, write_lines_file
 from terroir.sources import read_cover, read_crop_codes, read_json_array, read_parcels
-from terroir.sources.json_files import read_zone_features
+from terroir.sinks.geojson import current_run_dir
+from terroir.sources.json_files import read_feature_collections, read_zone_features
 
 CROP_STATS_SCHEMA = (
     "code_cultu string, nom_culture string, num_chapitre string, nom_chapitre string, "
@@ -188,6 +190,7 @@ def export_by_commune(
         write_index(manifest, f"{folder}/index.json")
     else:
         write_slug_list(manifest, f"{folder}/index.json")
+        write_index(manifest, f"{folder}/names.json")
     publish_run(spark, out_dir, run_id)
     return manifest
 
@@ -227,6 +230,7 @@ def export_all_parcels(parcels: DataFrame, path: str, parts: int | None = None)
     features = spread_for_cpu(parcels.where(F.col("geom").isNotNull()), "id_parcel").select(
         feature_text(props, geometry.web_geojson("geom", WEB_TOLERANCE_M, WEB_GRID_DEG)).alias("feature"),
         F.monotonically_increasing_id().alias("_seq"),
+        "id_parcel",
     )
     fs = FileSystem(spark, path)
     if parts is None:
@@ -241,7 +245,7 @@ def export_all_parcels(parcels: DataFrame, path: str, parts: int | None = None)
         run_id = new_run_id()
         folder = run_dir(path, run_id)
         tagged = features.select(
-            F.format_string("part-%05d", F.pmod(F.xxhash64("_seq"), F.lit(parts))).alias("part"), "feature"
+            F.format_string("part-%05d", F.pmod(F.xxhash64("id_parcel"), F.lit(parts))).alias("part"), "feature"
         )
         groups = spark.range(parts).select(F.format_string("part-%05d", F.col("id")).alias("part"))
         write_collections(collection_lines(tagged, groups, "part"), "part", folder)
@@ -250,6 +254,19 @@ def export_all_parcels(parcels: DataFrame, path: str, parts: int | None = None)
     return spark.createDataFrame([(int(n),)], "n_features bigint")
 
 
+def export_all_parcels_parts_job(spark: SparkSession, root: str, parts: int = 16) -> DataFrame:
+    """Writes the department-wide export as several collections and sums up the files as written."""
+    path = fresh_dir(spark, "parcels-parts")
+    export_all_parcels(read_parcels(spark, root), path, parts)
+    folder = current_run_dir(spark, path)
+    features = read_feature_collections(spark, f"{folder}/*.geojson", T._parse_datatype_string("k string, s double"))
+    return features.agg(
+        F.lit(parts).cast("long").alias("n_parts"),
+        F.count("*").alias("n_features"),
+        F.coalesce(F.sum("s"), F.lit(0.0)).alias("surface_ha"),
+    )
+
+
 def export_all_parcels_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     target = path or f"{fresh_dir(spark, 'parcels-full')}.geojson"
     return export_all_parcels(read_parcels(spark, root), target)
@@ -273,6 +290,14 @@ def read_commune_features_job(spark: SparkSession, root: str, commune: str = "L'
     return read_commune_features(spark, out, commune)
 
 
+def read_commune_cover_features_job(spark: SparkSession, root: str, commune: str = "L’Énanuse-en-Cœurmont") -> DataFrame:
+    """Exports land cover by commune, then loads one commune's features back by name."""
+    out = fresh_dir(spark, "cover-by-commune")
+    export_cover_by_commune(read_cover(spark, root), out)
+    features = read_zone_features(spark, out, commune, "k string, u string, s double", names="names.json")
+    return features.select("k", "u", "s", "geometry_type")
+
+
 def read_stats_json_job(spark: SparkSession, root: str) -> DataFrame:
     """Publishes crop statistics as a JSON array, then loads it back with the declared schema."""
     path = f"{fresh_dir(spark, 'crop-stats')}.json"
@@ -284,10 +309,15 @@ def read_stats_json_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_statistics(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
-    """Writes the dashboards' JSON arrays: dictionary, crop, commune and cover statistics."""
+    """Writes the dashboards' JSON arrays: dictionary, crop, commune and cover statistics.
+
+    The files lie in a new run folder; ``CURRENT`` in ``out_dir`` names it once all are
+    written, so a run can be repeated and a failed one leaves the earlier files in place.
+    """
     parcels, dico = read_parcels(spark, root), read_crop_codes(spark, root)
     cover = read_cover(spark, root)
-    out = out_dir.rstrip("/")
+    run_id = new_run_id()
+    out = run_dir(out_dir, run_id)
     FileSystem(spark, out).mkdirs(out)
     written = {
         "dico-culture": write_json_array(
@@ -305,6 +335,7 @@ def publish_statistics(spark: SparkSession, root: str, out_dir: str) -> dict[str
             commune_cover_stats(cover), f"{out}/stats-commune-ocs.json", [F.col("commune").asc_nulls_last()]
         ),
     }
+    publish_run(spark, out_dir, run_id)
     return written
 
 

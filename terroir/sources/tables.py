@@ -47,6 +47,16 @@ DICTIONARY_COLUMNS = (
 
 BBOX_TYPE = T.StructType([T.StructField(n, T.DoubleType()) for n in ("xmin", "ymin", "xmax", "ymax")])
 
+PARCEL_SCHEMA = T.StructType(
+    [T.StructField("id_parcel", T.LongType())]
+    + [T.StructField(c, T.StringType()) for c in PARCEL_COLUMNS[1:6]]
+    + [T.StructField("area", T.DoubleType()), T.StructField("bbox", BBOX_TYPE), T.StructField("geom", T.BinaryType())]
+)
+COVER_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in COVER_COLUMNS[:10]]
+    + [T.StructField("area", T.DoubleType()), T.StructField("bbox", BBOX_TYPE), T.StructField("geom", T.BinaryType())]
+)
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
