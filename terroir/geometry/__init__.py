@@ -41,6 +41,8 @@ _FUNCTIONS = {
     "terroir_lonlat_geojson": ("LonLatGeoJson", "string"),
     "terroir_lonlat_snap": ("LonLatSnap", "binary"),
     "terroir_extent": ("Extent", "struct<xmin:double,ymin:double,xmax:double,ymax:double>"),
+    "terroir_lonlat_extent": ("LonLatExtent", "struct<xmin:double,ymin:double,xmax:double,ymax:double>"),
+    "terroir_overlap_area": ("OverlapArea", "double"),
     "terroir_is_valid": ("IsValid", "boolean"),
     "terroir_is_empty": ("IsEmpty", "boolean"),
     "terroir_geometry_type": ("GeometryType", "string"),
@@ -170,6 +172,16 @@ def extent(geom) -> Column:
     return _call("terroir_extent", geom)
 
 
+def lonlat_extent(geom) -> Column:
+    """Struct of lon/lat bounds over every vertex of a Lambert-93 geometry; NULL for NULL or empty."""
+    return _call("terroir_lonlat_extent", geom)
+
+
+def overlap_area(a, b) -> Column:
+    """Area common to two polygon shapes. Points inside an odd number of a shape's rings are inside it."""
+    return _call("terroir_overlap_area", a, b)
+
+
 def is_valid(geom) -> Column:
     """OGC validity of a geometry."""
     return _call("terroir_is_valid", geom)

@@ -85,18 +85,24 @@ def top_n_other(
     """The ``n`` heaviest categories ranked 1..n, then one ``other`` row merging the rest.
 
     ``totals`` holds one row per category. The ``other`` row always exists; it sums
-    ``sums`` over the remaining categories and is 0 when none remain.
+    ``sums`` over the remaining categories and is 0 when none remain. An empty row
+    ranked after all categories stands for it, so ``totals`` is computed only once.
     """
-    ranked = rank_within(totals, [], [F.col(weight).desc_nulls_last(), F.col(category).asc_nulls_last()], "rank")
-    top = ranked.where(F.col("rank") <= n)
-    n_top = top.agg(F.count(F.lit(1)).alias("_n_top"))
-    rest = ranked.where(F.col("rank") > n).agg(*[F.sum(c).alias(c) for c in sums])
-    other_row = rest.crossJoin(n_top).select(
-        (F.col("_n_top") + F.lit(1)).cast("int").alias("rank"),
-        F.lit(other).alias(category),
-        *[F.coalesce(F.col(c), F.lit(0)).cast(totals.schema[c].dataType).alias(c) for c in sums],
+    types = {f.name: f.dataType for f in totals.schema.fields}
+    rows = totals.select(category, weight, *[c for c in sums if c != weight], F.lit(False).alias("_last"))
+    last = totals.sparkSession.range(1).select(
+        *[F.lit(None).cast(types[c]).alias(c) for c in rows.columns[:-1]], F.lit(True).alias("_last")
     )
-    return top.select(F.col("rank").cast("int").alias("rank"), category, *sums).unionByName(other_row)
+    order = [F.col("_last"), F.col(weight).desc_nulls_last(), F.col(category).asc_nulls_last()]
+    ranked = rank_within(rows.unionByName(last), [], order, "_position")
+    merged = F.col("_last") | (F.col("_position") > n)
+    slots = ranked.groupBy(
+        F.least("_position", F.lit(n + 1)).cast("int").alias("rank"),
+        F.when(merged, F.lit(other)).otherwise(F.col(category)).alias(category),
+        merged.alias("_merged"),
+    ).agg(*[F.sum(c).cast(types[c]).alias(c) for c in sums])
+    filled = [F.when(F.col("_merged"), F.coalesce(F.col(c), F.lit(0).cast(types[c]))).otherwise(F.col(c)).alias(c) for c in sums]
+    return slots.select("rank", category, *filled)
 
 
 def major_categories(totals: DataFrame, category: str, weight: str, threshold: float, other: str) -> DataFrame:

@@ -17,6 +17,9 @@ from terroir.sources import read_cover
 
 # Six-slot categorical palette of the land cover map, in group rank order.
 COVER_PALETTE = ["#2a78d6", "#eb6834", "#1baf7a", "#eda100", "#e87ba4", "#008300"]
+# Cover code column of each vintage, and the periods between vintages that changes are summed over.
+VINTAGES = {2005: "cs05", 2015: "cs15", 2021: "cs21", 2024: "cs24"}
+PERIODS = [(2005, 2015), (2015, 2021), (2021, 2024), (2005, 2024)]
 
 
 def cover_stats(cover: DataFrame) -> DataFrame:
@@ -150,6 +153,31 @@ def commune_cover_composition_job(spark: SparkSession, root: str) -> DataFrame:
     return commune_cover_composition(read_cover(spark, root))
 
 
+def cover_transitions(cover: DataFrame) -> DataFrame:
+    """Polygons and hectares that passed from one top-level group to another, per period.
+
+    Unchanged pairs are included. Polygons are first summed per combination of the four
+    vintages' groups, so the periods are taken from that small table, not from the facts.
+    """
+    groups = [code_group(F.col(column)).alias(str(year)) for year, column in VINTAGES.items()]
+    grain = cover.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), F.sum("area").alias("area"))
+    periods = [
+        F.struct(
+            F.lit(start).alias("annee_debut"), F.lit(end).alias("annee_fin"),
+            F.col(str(start)).alias("cs_top_debut"), F.col(str(end)).alias("cs_top_fin"),
+        )
+        for start, end in PERIODS
+    ]
+    rows = grain.select(F.explode(F.array(*periods)).alias("period"), "n", "area").select("period.*", "n", "area")
+    return rows.groupBy("annee_debut", "annee_fin", "cs_top_debut", "cs_top_fin").agg(
+        F.sum("n").alias("n_polygones"), (F.sum("area") / F.lit(10000.0)).alias("surface_ha")
+    )
+
+
+def cover_transitions_job(spark: SparkSession, root: str) -> DataFrame:
+    return cover_transitions(read_cover(spark, root))
+
+
 def cover_group_top_codes(cover_stats_df: DataFrame, k: int = 15) -> DataFrame:
     """Drill-down: the ``k`` cover codes with most surface in every top-level group."""
     order = [F.col("surface_ha").desc_nulls_last(), F.col("code").asc_nulls_last()]

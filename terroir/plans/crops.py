@@ -588,6 +588,21 @@ def crop_highlight_job(spark: SparkSession, root: str, selected: str = "Blé ten
     return crop_highlight(*_tables(spark, root), selected)
 
 
+def minor_crop_parcels(parcels: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The features highlighted for the "others" entry: those whose crop name is not major, or missing."""
+    features = parcels.where(F.col("geom").isNotNull()).select(
+        "id_parcel", "code_cultu", hectares_3(F.col("area")).alias("surface_ha")
+    )
+    named = enrich_features(features, dictionary, code="code_cultu")
+    majors = _major_names(major_crops(crop_name_surfaces(parcels, dictionary)))
+    minor = named.join(majors, F.col("nom_culture") == F.col("_major"), "left_anti")
+    return minor.select("id_parcel", "code_cultu", "nom_culture", "surface_ha")
+
+
+def minor_crop_parcels_job(spark: SparkSession, root: str) -> DataFrame:
+    return minor_crop_parcels(*_tables(spark, root))
+
+
 # --------------------------------------------------------------------------- map classes
 
 
@@ -601,24 +616,43 @@ def enrich_parcel_features_job(spark: SparkSession, root: str) -> DataFrame:
     return enrich_parcel_features(*_tables(spark, root))
 
 
+def _with_map_class(features: DataFrame, composition: DataFrame, palette: list[str]) -> DataFrame:
+    """Features (``id_parcel``, ``nom_chapitre``) with ``categorie``, ``rank`` and ``colour``.
+
+    The composition has at most eight rows, so it travels as one array beside each task's rows.
+    """
+    colour = F.element_at(F.array(*map(F.lit, palette)), ((F.col("rank") - 1) % len(palette) + 1).cast("int"))
+    classes = composition.agg(
+        F.collect_list(F.struct(F.col("chapitre").alias("categorie"), "rank", colour.alias("colour"))).alias("_classes")
+    )
+    own = F.filter("_classes", lambda c: (c["categorie"] == F.col("nom_chapitre")) & (c["categorie"] != F.lit(OTHER_CHAPTERS)))
+    other = F.filter("_classes", lambda c: c["categorie"] == F.lit(OTHER_CHAPTERS))
+    tagged = features.crossJoin(F.broadcast(classes)).select("id_parcel", F.coalesce(F.get(own, F.lit(0)), F.get(other, F.lit(0))).alias("_class"))
+    return tagged.select("id_parcel", "_class.categorie", "_class.rank", "_class.colour")
+
+
 def parcel_map_classes(parcels: DataFrame, dictionary: DataFrame, palette: list[str] = CHAPTER_PALETTE) -> DataFrame:
     """Colour class of every feature: its chapter if among the top seven, else ``Autres``."""
     composition = chapter_composition(crop_stats(parcels, dictionary))
-    n = len(palette)
-    classes = composition.select(
-        F.col("chapitre").alias("_class"),
-        F.element_at(F.array(*[F.lit(c) for c in palette]), ((F.col("rank") - 1) % n + 1).cast("int")).alias("colour"),
-    )
-    top = classes.where(F.col("_class") != F.lit(OTHER_CHAPTERS))
-    features = enrich_parcel_features(parcels, dictionary)
-    tagged = features.join(F.broadcast(top.select("_class")), features["nom_chapitre"] == F.col("_class"), "left")
-    categorie = F.coalesce(F.col("_class"), F.lit(OTHER_CHAPTERS))
-    with_class = tagged.select("id_parcel", categorie.alias("categorie"))
-    # The composition has at most eight rows, so broadcasting it is bounded.
-    return with_class.join(F.broadcast(classes), with_class["categorie"] == classes["_class"], "left").select(
-        "id_parcel", "categorie", "colour"
-    )
+    classes = _with_map_class(enrich_parcel_features(parcels, dictionary), composition, palette)
+    return classes.select("id_parcel", "categorie", "colour")
 
 
 def parcel_map_classes_job(spark: SparkSession, root: str) -> DataFrame:
     return parcel_map_classes(*_tables(spark, root))
+
+
+def commune_parcel_map_classes(
+    parcels: DataFrame, dictionary: DataFrame, commune: str, palette: list[str] = CHAPTER_PALETTE
+) -> DataFrame:
+    """Colour class of each feature of one commune, by its chapter's rank in the whole table.
+
+    Parcels without a code, dictionary entry or chapter are in ``Autres``.
+    """
+    features = parcels.where((F.col("nom_officiel") == F.lit(commune)) & F.col("geom").isNotNull())
+    chapters = enrich_features(features.select("id_parcel", "code_cultu"), dictionary, code="code_cultu", missing_chapter=None)
+    return _with_map_class(chapters, chapter_composition(crop_stats(parcels, dictionary)), palette)
+
+
+def commune_parcel_map_classes_job(spark: SparkSession, root: str, commune: str = "Brévaldin-les-Marais") -> DataFrame:
+    return commune_parcel_map_classes(*_tables(spark, root), commune)

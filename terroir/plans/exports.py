@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from terroir import geometry
 from terroir.functions import file_slug, hectares_3, stats_slug
-from terroir.operators import broadcast_if_small, spread_for_cpu
+from terroir.operators import spread_for_cpu
 from terroir.plans.crops import crop_stats, crop_dictionary, commune_stats
 from terroir.plans.cover import commune_cover_stats, cover_stats
 from terroir.plans.shapes import WEB_GRID_DEG, WEB_TOLERANCE_M
@@ -179,11 +179,12 @@ def export_by_commune(
         raise FileExistsError(folder)
 
     named = spread_for_cpu(present.where(F.col("nom_officiel").isNotNull()), key)
-    slugs = broadcast_if_small(manifest.select(F.col("commune").alias("_commune"), "slug"))
     text = feature_text(F.struct(*properties), geometry.web_geojson("geom", tolerance, grid))
-    rows = named.select(F.col("nom_officiel"), text.alias("feature"))
-    rows = rows.join(slugs, rows["nom_officiel"] == slugs["_commune"], "inner").select("slug", "feature")
-    write_collections(collection_lines(rows, manifest.select("slug"), "slug"), "slug", folder)
+    rows = named.select(F.md5("nom_officiel").alias("file"), text.alias("feature"))
+    # Files get their slug when they are moved into place, so features need no join with the slugs.
+    files = manifest.select(F.md5("commune").alias("file"), "slug")
+    names = {r["file"]: r["slug"] for r in files.toLocalIterator()}
+    write_collections(collection_lines(rows, files.select("file"), "file"), "file", folder, names=names)
 
     _quarantine(features.where(F.col("geom").isNotNull()), key, folder)
     if manifest_format == "index":

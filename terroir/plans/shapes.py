@@ -144,3 +144,29 @@ def commune_extent(parcels: DataFrame) -> DataFrame:
 
 def commune_extent_job(spark: SparkSession, root: str) -> DataFrame:
     return commune_extent(read_parcels(spark, root))
+
+
+def map_extents(**layers: DataFrame) -> DataFrame:
+    """Lon/lat frames of map layers: one row per layer and commune, one with a NULL commune for the whole layer.
+
+    Bounds are taken over every vertex after reprojection, in one aggregation for both levels.
+    """
+    boxes = None
+    for layer, features in layers.items():
+        geometry.register(features.sparkSession)
+        box = features.select(
+            F.lit(layer).alias("layer"), F.col("nom_officiel").alias("commune"), geometry.lonlat_extent("geom").alias("box")
+        ).where(F.col("box").isNotNull())
+        boxes = box if boxes is None else boxes.unionByName(box)
+    frames = boxes.rollup("layer", "commune").agg(
+        F.grouping_id().alias("_level"),
+        F.min("box.xmin").alias("lon_min"), F.min("box.ymin").alias("lat_min"),
+        F.max("box.xmax").alias("lon_max"), F.max("box.ymax").alias("lat_max"),
+    )
+    # Level 0 holds single communes, level 1 whole layers, level 3 everything together.
+    wanted = (F.col("_level") == 1) | ((F.col("_level") == 0) & F.col("commune").isNotNull())
+    return frames.where(wanted).drop("_level")
+
+
+def map_extents_job(spark: SparkSession, root: str) -> DataFrame:
+    return map_extents(parcels=read_parcels(spark, root), cover=read_cover(spark, root))

@@ -72,8 +72,13 @@ def collection_lines(features: DataFrame, groups: DataFrame, group: str) -> Data
     return numbered.sortWithinPartitions(group, "_rn").select(F.col(group), line.alias("value"))
 
 
-def write_collections(lines: DataFrame, group: str, target_dir: str, suffix: str = ".geojson") -> list[str]:
-    """Writes the lines of :func:`collection_lines` as ``<target_dir>/<group value><suffix>``."""
+def write_collections(
+    lines: DataFrame, group: str, target_dir: str, suffix: str = ".geojson", names: dict[str, str] | None = None
+) -> list[str]:
+    """Writes the lines of :func:`collection_lines` as ``<target_dir>/<group value><suffix>``.
+
+    ``names`` maps group values to other file names, one entry per file.
+    """
     spark = lines.sparkSession
     fs = FileSystem(spark, target_dir)
     if fs.exists(target_dir):
@@ -90,7 +95,8 @@ def write_collections(lines: DataFrame, group: str, target_dir: str, suffix: str
     moves = []
     for part in fs.glob(f"{staging}/{group}=*/part-*"):
         folder = part.rsplit("/", 2)[-2]
-        moves.append((part, f"{target_dir}/{_unescape(folder[len(prefix):])}{suffix}"))
+        value = _unescape(folder[len(prefix):])
+        moves.append((part, f"{target_dir}/{names[value] if names else value}{suffix}"))
     # Renames are metadata calls; on object stores each takes a round trip, so
     # they are issued concurrently.
     with ThreadPoolExecutor(max_workers=RENAME_THREADS) as pool:

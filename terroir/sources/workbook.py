@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from terroir.sources.tables import DICTIONARY_COLUMNS, read_table
+
 # Python functions of this module run inside tasks; ship them by value so
 # executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,7 +42,8 @@ def _column_index(letters: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    """Plain text or formatted pieces, joined; phonetic hints are left out."""
+    return "".join(t.text or "" for t in [*node.findall("m:t", _NS), *node.findall("m:r/m:t", _NS)])
 
 
 def _first_sheet_path(z: zipfile.ZipFile) -> str:
@@ -100,19 +103,26 @@ def _number_text(raw: str) -> str:
 
 
 def read_workbook(spark: SparkSession, paths, schema: T.StructType | str) -> DataFrame:
-    """Rows of the first sheet of each workbook, typed by a declared schema.
+    """Rows of the first sheet of each workbook file, typed by a declared schema."""
+    files = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
+    return workbook_rows(files.select(F.col("path").alias("file_name"), "content"), schema).drop("file_name")
+
+
+def workbook_rows(files: DataFrame, schema: T.StructType | str) -> DataFrame:
+    """Rows of the first sheet of each workbook in ``files`` (``file_name``, ``content``).
 
-    The first row of a sheet is its header; columns are matched by name, so the
-    sheet's column order may differ from the schema's. Missing columns are NULL.
+    Returns ``file_name`` and the columns of ``schema``. The first row of a sheet is its
+    header; columns are matched by name, so the sheet's column order may differ from the
+    schema's. Missing columns are NULL, others are ignored.
     """
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
     names = [f.name for f in schema.fields]
-    text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    text_schema = T.StructType([T.StructField(n, T.StringType()) for n in ["file_name", *names]])
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for content in batch["content"]:
+            for file_name, content in zip(batch["file_name"], batch["content"]):
                 rows = sheet_rows(bytes(content))
                 if not rows:
                     continue
@@ -121,8 +131,14 @@ def read_workbook(spark: SparkSession, paths, schema: T.StructType | str) -> Dat
                 out = {
                     n: [r[index[n]] if n in index and index[n] < len(r) else None for r in rows[1:]] for n in names
                 }
-                yield pd.DataFrame(out, columns=names, dtype=object)
+                out["file_name"] = [file_name] * (len(rows) - 1)
+                yield pd.DataFrame(out, columns=["file_name", *names], dtype=object)
 
-    files = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
-    text = files.select("content").mapInPandas(parse, text_schema)
-    return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    text = files.select("file_name", "content").mapInPandas(parse, text_schema)
+    return text.select("file_name", *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_crop_workbooks_job(spark: SparkSession, root: str) -> DataFrame:
+    """All yearly crop code lists, read from their original workbooks into one dictionary table."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in DICTIONARY_COLUMNS])
+    return workbook_rows(read_table(spark, root, "crop_workbooks"), schema)
