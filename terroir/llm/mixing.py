@@ -58,7 +58,7 @@ def before(rows: DataFrame, group: Column, order: list[str], value: Column, name
     earlier = Window.partitionBy("number").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     groups = groups.select("number", "group", F.coalesce(F.sum("all").over(earlier), F.lit(0)).alias("moved"))
     summed = rows.withColumn("inside", F.coalesce(F.sum(value).over(inside), F.lit(0)))
-    return summed.join(groups, ["number", "group"]).withColumn(name, F.col("inside") + F.col("moved")).drop("group", "inside", "moved")
+    return summed.join(groups.hint("merge"), ["number", "group"]).withColumn(name, F.col("inside") + F.col("moved")).drop("group", "inside", "moved")
 
 
 def numbers(sources: DataFrame, count: str, name: str, step: int = 100_000) -> DataFrame:
@@ -73,7 +73,9 @@ def numbers(sources: DataFrame, count: str, name: str, step: int = 100_000) -> D
 def mix(sources: DataFrame, seed: int = 11, block_words: int = BLOCK_WORDS, shard_slots: int = 1 << 14) -> DataFrame:
     """Fill the output's slots: rows ``shard, slot, number, block``, with one block for each slot.
 
-    Within its shard, a reader orders the slots by a hash of ``(number, slot)``.
+    Within its shard, a reader orders the slots by a hash of ``(number, slot)``. Slots and blocks grow
+    with the texts, but Spark estimates them from the few sources they are made of; the joins
+    therefore ask for a merge, or one side would be broadcast.
     """
     blocks = F.ceil(F.col("source_size") / block_words)
     sources = sources.where("source_size > 0").withColumn("blocks", blocks).withColumn(
@@ -86,7 +88,7 @@ def mix(sources: DataFrame, seed: int = 11, block_words: int = BLOCK_WORDS, shar
     slots = numbers(sources, "slots", "slot").select(
         "number", "slot", F.pmod("slot", "blocks").alias("index"), F.pmod(F.xxhash64("number", "slot", F.lit(seed)), "shards").alias("shard")
     )
-    return slots.join(placed.select("number", "index", "block"), ["number", "index"]).select("shard", "slot", "number", "block")
+    return slots.join(placed.select("number", "index", "block").hint("merge"), ["number", "index"]).select("shard", "slot", "number", "block")
 
 
 def pieces(documents: DataFrame, seed: int = 11, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
@@ -108,14 +110,16 @@ def pieces(documents: DataFrame, seed: int = 11, block_words: int = BLOCK_WORDS)
     ).select("doc_id", "copy", "number", "size", "start")
     times = mix(sources, seed, block_words).groupBy("number", "block").agg(F.count("*").alias("times"))
     first, last = F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words)
-    cut = laid.select("*", F.explode_outer(F.when(F.col("size") > 0, F.sequence(first, last))).alias("block"))
+    # Documents without words get made-up blocks below zero, which spreads them over the tasks of the join.
+    nowhere = F.array(-1 - F.pmod(F.xxhash64("doc_id", "copy"), F.lit(1 << 20)))
+    cut = laid.select("*", F.explode(F.when(F.col("size") > 0, F.sequence(first, last)).otherwise(nowhere)).alias("block"))
     begin = F.greatest(F.col("block") * block_words, "start")
     end = F.least((F.col("block") + 1) * block_words, F.col("start") + F.col("size"))
-    taken = cut.join(times, ["number", "block"], "left")
+    taken = cut.join(times.hint("merge"), ["number", "block"], "left")
     return sources, taken.select(
         "doc_id", "copy", "number", "size", "start",
-        F.coalesce(begin - F.col("start"), F.lit(0)).alias("from"),
-        F.coalesce(end - begin, F.lit(0)).alias("words"),
+        F.when(F.col("size") > 0, begin - F.col("start")).otherwise(0).alias("from"),
+        F.when(F.col("size") > 0, end - begin).otherwise(0).alias("words"),
         F.coalesce("times", F.lit(0)).alias("times"),
     )
 
