@@ -102,6 +102,7 @@ def register(spark: SparkSession) -> None:
     with _LOCK:
         jar = spark.conf.get("spark.terroir.geometryJar", None) or build_jar()
         spark.sql(f"ADD JAR '{jar}'")
+        spark.udf.registerJavaFunction("terroir_join_collection", "terroir.geometry.JoinCollection", "bigint")
         for name, (cls, rtype) in _FUNCTIONS.items():
             spark.udf.registerJavaFunction(name, f"{_CLASS}${cls}", rtype)
 
@@ -209,3 +210,8 @@ def from_text(wkt) -> Column:
 
 def hausdorff_distance(a, b) -> Column:
     return _call("terroir_hausdorff_distance", a, b)
+
+
+def join_collection(folder, target) -> Column:
+    """Joins a folder's feature fragments into the GeoJSON file ``target``; gives its number of features."""
+    return _call("terroir_join_collection", folder, target)

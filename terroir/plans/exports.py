@@ -11,9 +11,9 @@ A run is written under a new id, and ``CURRENT`` is switched in one step only
 after every file is in place, so a stopped or failed run leaves the previous
 export as it was and a rerun writes a complete new one.
 
-Geometry work happens in the map stage, before the one shuffle by slug; each
-commune's file is then streamed out by a single task, so no commune's features
-are ever gathered in memory or on the driver.
+Geometry is read once and worked on before the one shuffle by commune. A large
+commune is written by several tasks, whose fragments are then joined as bytes, so
+no commune's features are ever sorted or gathered in one task or on the driver.
 """
 
 from __future__ import annotations
@@ -30,12 +30,12 @@ from terroir.plans.cover import commune_cover_stats, cover_stats
 from terroir.plans.shapes import WEB_GRID_DEG, WEB_TOLERANCE_M
 from terroir.session import checkpoint_dir, fresh_dir
 from terroir.sinks import (
-    collection_lines,
     feature_text,
+    join_fragments,
     new_run_id,
     publish_run,
     run_dir,
-    write_collections,
+    write_fragments,
     write_json_array,
     write_json_object,
 )
@@ -50,6 +50,8 @@ CROP_STATS_SCHEMA = (
     "categorie_surf_agricole string, n_parcelles bigint, surface_ha double, part_surface double"
 )
 FEATURE_PROPERTIES = "k string, s double"
+#: Stands for the commune of features without one while an export is written.
+UNNAMED = "unnamed"
 
 
 class SlugCollisionError(RuntimeError):
@@ -145,9 +147,27 @@ def commune_manifest_job(spark: SparkSession, root: str, out_dir: str | None = N
 # --------------------------------------------------------------------------- exports
 
 
-def _quarantine(features: DataFrame, key: str, folder: str) -> None:
+def written_communes(features: DataFrame) -> dict[str, tuple[str, str]]:
+    """Name and file slug of every commune, by the MD5 of the name.
+
+    Fails with :class:`SlugCollisionError` when two names with geometry share a slug.
+    Geometry is looked at only for names that clash.
+    """
+    slug = file_slug(F.col("commune")).alias("slug")
+    names = _checkpointed(commune_names(features).select("commune", slug))
+    clashing = slug_collisions(names).select(F.col("commune").alias("nom_officiel"))
+    if not clashing.isEmpty():
+        present = features.where(F.col("geom").isNotNull()).join(clashing, "nom_officiel", "left_semi")
+        check_no_collisions(commune_names(present).select("commune", slug))
+    return {r["file"]: (r["commune"], r["slug"]) for r in names.select("*", F.md5("commune").alias("file")).toLocalIterator()}
+
+
+def _quarantine(spark: SparkSession, fragments: str, key: T.StructField, folder: str) -> None:
     """Keeps the ids of features without a commune aside, as a Parquet table in the run."""
-    features.where(F.col("nom_officiel").isNull()).select(key).write.parquet(f"{folder}/_quarantine")
+    found = FileSystem(spark, fragments).exists(fragments)
+    lines = spark.read.text(fragments) if found else spark.createDataFrame([], "value string")
+    ids = F.from_json(F.expr("substring(value, 2)"), T.StructType([key]))
+    lines.select(ids[key.name].alias(key.name)).write.parquet(f"{folder}/_quarantine")
 
 
 def export_by_commune(
@@ -169,24 +189,28 @@ def export_by_commune(
     """
     spark = features.sparkSession
     geometry.register(spark)
-    present = features.where(F.col("geom").isNotNull())
-    manifest = commune_manifest(present)
+    communes = written_communes(features)
 
     run_id = new_run_id()
     folder = run_dir(out_dir, run_id)
+    staging = f"{folder}._staging"
     fs = FileSystem(spark, out_dir)
-    if fs.exists(folder):
-        raise FileExistsError(folder)
 
-    named = spread_for_cpu(present.where(F.col("nom_officiel").isNotNull()), key)
+    present = spread_for_cpu(features.where(F.col("geom").isNotNull()), key)
     text = feature_text(F.struct(*properties), geometry.web_geojson("geom", tolerance, grid))
-    rows = named.select(F.md5("nom_officiel").alias("file"), text.alias("feature"))
-    # Files get their slug when they are moved into place, so features need no join with the slugs.
-    files = manifest.select(F.md5("commune").alias("file"), "slug")
-    names = {r["file"]: r["slug"] for r in files.toLocalIterator()}
-    write_collections(collection_lines(rows, files.select("file"), "file"), "file", folder, names=names)
-
-    _quarantine(features.where(F.col("geom").isNotNull()), key, folder)
+    named = F.col("nom_officiel").isNotNull()
+    rows = present.select(
+        F.when(named, F.md5("nom_officiel")).otherwise(UNNAMED).alias("file"),
+        F.when(named, text).otherwise(F.to_json(F.struct(key))).alias("feature"),
+    )
+    write_fragments(rows, staging, "file")
+    fs.mkdirs(folder)
+    found = {path: communes.get(path.rpartition("file=")[2]) for path in fs.glob(f"{staging}/file=*")}
+    counts = join_fragments(spark, {path: f"{folder}/{c[1]}.geojson" for path, c in found.items() if c})
+    manifest = spark.createDataFrame([(*found[path], n) for path, n in counts.items()], "commune string, slug string, n_features bigint")
+
+    _quarantine(spark, f"{staging}/file={UNNAMED}", features.schema[key], folder)
+    fs.delete_own(staging)
     if manifest_format == "index":
         write_index(manifest, f"{folder}/index.json")
     else:
@@ -222,36 +246,31 @@ def export_all_parcels(parcels: DataFrame, path: str, parts: int | None = None)
     """Writes every parcel with geometry as one FeatureCollection at ``path``.
 
     With ``parts``, writes ``parts`` valid collections instead, ``<path>/part-<n>.geojson``
-    under a published run, so no single task writes the whole department. The file
-    (or run) replaces earlier output only once complete. Returns ``n_features``.
+    under a published run. All features are written in parallel; only the bytes of
+    each file are joined by one task. The file (or run) replaces earlier output only
+    once complete. Returns ``n_features``.
     """
     spark = parcels.sparkSession
     geometry.register(spark)
     props = F.struct(F.col("code_cultu").alias("k"), hectares_3(F.col("area")).alias("s"))
-    features = spread_for_cpu(parcels.where(F.col("geom").isNotNull()), "id_parcel").select(
-        feature_text(props, geometry.web_geojson("geom", WEB_TOLERANCE_M, WEB_GRID_DEG)).alias("feature"),
-        F.monotonically_increasing_id().alias("_seq"),
-        "id_parcel",
-    )
-    fs = FileSystem(spark, path)
+    text = feature_text(props, geometry.web_geojson("geom", WEB_TOLERANCE_M, WEB_GRID_DEG)).alias("feature")
+    features = spread_for_cpu(parcels.where(F.col("geom").isNotNull()), "id_parcel")
+    run_id = new_run_id()
     if parts is None:
-        staging = f"{path}.{new_run_id()}.partial"
-        items = features.select(F.col("_seq"), F.col("feature").alias("_item"))
-        header = '{"type":"FeatureCollection","features":['
-        write_lines_file(bracketed_lines(items, [F.col("_seq")], header, "]}"), staging)
-        n_lines = spark.read.text(staging).count()
-        fs.replace(staging, path)
-        n = n_lines - 2
+        staging = f"{path}.{run_id}._staging"
+        write_fragments(features.select(text), staging)
+        counts = join_fragments(spark, {staging: path})
     else:
-        run_id = new_run_id()
         folder = run_dir(path, run_id)
-        tagged = features.select(
-            F.format_string("part-%05d", F.pmod(F.xxhash64("id_parcel"), F.lit(parts))).alias("part"), "feature"
-        )
-        groups = spark.range(parts).select(F.format_string("part-%05d", F.col("id")).alias("part"))
-        write_collections(collection_lines(tagged, groups, "part"), "part", folder)
-        n = spark.read.text(folder).where(F.col("value").startswith('{"type":"Feature"') | F.col("value").startswith(',{"type":"Feature"')).count()
+        staging = f"{folder}._staging"
+        part = F.format_string("part-%05d", F.pmod(F.xxhash64("id_parcel"), F.lit(parts))).alias("part")
+        write_fragments(features.select(part, text), staging, "part")
+        FileSystem(spark, path).mkdirs(folder)
+        names = [f"part-{n:05d}" for n in range(parts)]
+        counts = join_fragments(spark, {f"{staging}/part={name}": f"{folder}/{name}.geojson" for name in names})
         publish_run(spark, path, run_id)
+    FileSystem(spark, path).delete_own(staging)
+    n = sum(counts.values())
     return spark.createDataFrame([(int(n),)], "n_features bigint")
 
 

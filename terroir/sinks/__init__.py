@@ -1,24 +1,24 @@
 """Writers: JSON arrays of result tables and GeoJSON FeatureCollections."""
 
 from terroir.sinks.geojson import (
-    collection_lines,
     current_run_dir,
     feature_text,
+    join_fragments,
     new_run_id,
     publish_run,
     run_dir,
-    write_collections,
+    write_fragments,
 )
 from terroir.sinks.json_array import write_json_array, write_json_object
 
 __all__ = [
-    "collection_lines",
     "current_run_dir",
     "feature_text",
+    "join_fragments",
     "new_run_id",
     "publish_run",
     "run_dir",
-    "write_collections",
+    "write_fragments",
     "write_json_array",
     "write_json_object",
 ]

@@ -1,9 +1,9 @@
 """GeoJSON FeatureCollection files, one per group, written by the executors.
 
-Feature text is built on the executors (see :func:`feature_text`). Rows are
-shuffled once by group; each group's header, features and footer are streamed by
-one task into one file through Spark's text writer (task-retry safe through the
-output committer), and the driver then gives each part file its final name.
+Feature text is built on the executors (see :func:`feature_text`) and written as
+fragments through Spark's text writer (task-retry safe through the output
+committer), a large group by many tasks. The executors then join each group's
+fragments into one file by copying bytes.
 
 Exports are versioned so a failed or stopped run never damages earlier output::
 
@@ -18,19 +18,15 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terroir import geometry
 from terroir.sinks.files import FileSystem
 from terroir.sinks.json_array import JSON_OPTIONS
 
-COLLECTION_HEADER = '{"type":"FeatureCollection","features":['
-COLLECTION_FOOTER = "]}"
-EMPTY_COLLECTION = COLLECTION_HEADER + COLLECTION_FOOTER
 POINTER = "CURRENT"
-RENAME_THREADS = 16
 
 
 def feature_text(properties: Column, geometry_json: Column) -> Column:
@@ -52,57 +48,29 @@ def run_dir(out_dir: str, run_id: str) -> str:
     return f"{out_dir.rstrip('/')}/runs/{run_id}"
 
 
-def collection_lines(features: DataFrame, groups: DataFrame, group: str) -> DataFrame:
-    """Lines of one FeatureCollection per group, partitioned and ordered for the writer.
+def write_fragments(features: DataFrame, folder: str, group: str | None = None) -> None:
+    """Writes the ``feature`` texts of all tasks as text files, in one subfolder per ``group`` if given.
 
-    ``features`` has columns ``group`` and ``feature``; ``groups`` lists each group
-    once. Every group gets a header line, its features comma-separated, and a footer.
+    A comma stands before each feature. Spark deals the rows by size: small groups share
+    a task, and a large one is written by several tasks at once.
     """
-    edges = groups.select(F.col(group), F.explode(F.array(F.lit(0), F.lit(2))).alias("_kind"), F.lit(None).cast("string").alias("feature"))
-    body = features.select(F.col(group), F.lit(1).alias("_kind"), F.col("feature"))
-    rows = edges.unionByName(body)
-    w = Window.partitionBy(group).orderBy("_kind")
-    numbered = rows.withColumn("_rn", F.row_number().over(w))
-    line = (
-        F.when(F.col("_kind") == 0, F.lit(COLLECTION_HEADER))
-        .when(F.col("_kind") == 2, F.lit(COLLECTION_FOOTER))
-        .when(F.col("_rn") == 2, F.col("feature"))
-        .otherwise(F.concat(F.lit(","), F.col("feature")))
-    )
-    return numbered.sortWithinPartitions(group, "_rn").select(F.col(group), line.alias("value"))
+    line = F.concat(F.lit(","), F.col("feature")).alias("value")
+    rows = features.select(group, line).hint("rebalance", group) if group else features.select(line)
+    writer = rows.write.option("compression", "none").option("maxRecordsPerFile", 0)
+    (writer.partitionBy(group) if group else writer).text(folder)
 
 
-def write_collections(
-    lines: DataFrame, group: str, target_dir: str, suffix: str = ".geojson", names: dict[str, str] | None = None
-) -> list[str]:
-    """Writes the lines of :func:`collection_lines` as ``<target_dir>/<group value><suffix>``.
+def join_fragments(spark: SparkSession, targets: dict[str, str]) -> dict[str, int]:
+    """Joins the fragments of each folder into one FeatureCollection: ``{folder: file}``.
 
-    ``names`` maps group values to other file names, one entry per file.
+    Executors copy the bytes. Returns the number of features by folder; a folder that
+    does not exist gives an empty collection.
     """
-    spark = lines.sparkSession
-    fs = FileSystem(spark, target_dir)
-    if fs.exists(target_dir):
-        raise FileExistsError(target_dir)
-    staging = f"{target_dir}._staging"
-    (
-        lines.write.option("compression", "none")
-        .option("maxRecordsPerFile", 0)
-        .partitionBy(group)
-        .text(staging)
-    )
-    fs.mkdirs(target_dir)
-    prefix = f"{group}="
-    moves = []
-    for part in fs.glob(f"{staging}/{group}=*/part-*"):
-        folder = part.rsplit("/", 2)[-2]
-        value = _unescape(folder[len(prefix):])
-        moves.append((part, f"{target_dir}/{names[value] if names else value}{suffix}"))
-    # Renames are metadata calls; on object stores each takes a round trip, so
-    # they are issued concurrently.
-    with ThreadPoolExecutor(max_workers=RENAME_THREADS) as pool:
-        list(pool.map(lambda m: fs.rename(*m), moves))
-    fs.delete_own(staging)
-    return [dst for _, dst in moves]
+    if not targets:
+        return {}
+    tasks = min(len(targets), 4 * spark.sparkContext.defaultParallelism)
+    files = spark.createDataFrame(list(targets.items()), "folder string, target string").repartition(tasks, "folder")
+    return {r["folder"]: r["n"] for r in files.select("folder", geometry.join_collection("folder", "target").alias("n")).collect()}
 
 
 def publish_run(spark, out_dir: str, run_id: str) -> None:
@@ -120,19 +88,3 @@ def current_run_dir(spark, out_dir: str) -> str | None:
     if not fs.exists(pointer):
         return None
     return run_dir(out_dir, fs.read_text(pointer).strip())
-
-
-def _unescape(value: str) -> str:
-    out, i = [], 0
-    while i < len(value):
-        if value[i] == "%" and i + 2 < len(value) and _is_hex(value[i + 1 : i + 3]):
-            out.append(chr(int(value[i + 1 : i + 3], 16)))
-            i += 3
-        else:
-            out.append(value[i])
-            i += 1
-    return "".join(out)
-
-
-def _is_hex(s: str) -> bool:
-    return len(s) == 2 and all(c in "0123456789abcdefABCDEF" for c in s)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 
 from pyspark.sql import functions as F
 
 from terroir.plans import cover, exports
-from terroir.sinks.geojson import current_run_dir
+from terroir.sinks.geojson import current_run_dir, join_fragments, write_fragments
 from terroir.sources.tables import PARCEL_SCHEMA, read_cover, read_crop_codes, read_parcels
 from terroir.streaming.stats import crop_stats_snapshot, start_crop_stats_stream
 
@@ -61,3 +62,25 @@ def test_stream_starts_on_an_empty_folder(spark, scratch):
     parcels.repartition(3).write.mode("append").parquet(source)
     start()
     assert crop_stats_snapshot(spark, f"{scratch}/out").agg(F.sum("n_parcelles")).first()[0] >= parcels.count()
+
+
+def test_large_group_is_written_by_several_tasks(spark, scratch):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "20000")
+    try:
+        rows = spark.range(0, 4000, 1, 8).select(
+            F.when(F.col("id") % 100 == 0, "small").otherwise("large").alias("file"),
+            F.to_json(F.struct("id", F.sha2(F.col("id").cast("string"), 256).alias("é"))).alias("feature"),
+        )
+        write_fragments(rows, f"{scratch}/fragments", "file")
+    finally:
+        spark.conf.set(key, before)
+    large = f"{scratch}/fragments/file=large"
+    assert len([f for f in os.listdir(large) if f.startswith("part-")]) > 1
+    counts = join_fragments(spark, {large: f"{scratch}/large.geojson", f"{scratch}/none": f"{scratch}/none.geojson"})
+    assert counts == {large: 3960, f"{scratch}/none": 0}
+    with open(f"{scratch}/large.geojson", encoding="utf-8") as file:
+        assert sorted(f["id"] for f in json.load(file)["features"]) == [n for n in range(4000) if n % 100]
+    with open(f"{scratch}/none.geojson", encoding="utf-8") as file:
+        assert json.load(file)["features"] == []
