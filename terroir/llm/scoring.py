@@ -19,7 +19,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terroir.llm.attention import Attention, windows
+from terroir.llm.attention import OVERLAP, WINDOW, Attention, windows
 from terroir.llm.storage import stored
 from terroir.llm.words import slices, spans_hash
 
@@ -29,11 +29,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 COMMON = 1024
 SINGLE = 64
 GROUPS = 32
-#: One of so many windows of every training text teaches the attention weights.
-EVERY = 32
-#: Texts from which the weights start, at most.
-START_ROWS = 1500
-START_STEPS = 1800
+#: Rounds of training. Each takes its share of the texts, and the tasks' weights are averaged after it.
+ROUNDS = 8
+#: A corpus with fewer windows than this is gone over repeatedly.
+LEAST_WINDOWS = 120_000
 #: Counts of at most so many frequent words go to every task; those of the others are joined.
 FREQUENT = 1 << 20
 
@@ -155,13 +154,12 @@ class LanguageModel:
         last[first[:-1]] = end
         return target, now, last
 
-    def learn(self, ids: np.ndarray, first: np.ndarray, every: int, rate: float, steps: int = 0) -> int:
-        """Train the attention weights on one of ``every`` windows, once or for so many steps; returns how many there were."""
+    def learn(self, ids: np.ndarray, first: np.ndarray, rate: float, again: int = 1) -> int:
+        """Train the attention weights on every window, ``again`` times; returns how many windows there were."""
         target, now, last = self.inputs(ids, first)
         places, counted = windows(ids, first)
-        places, counted = places[every // 2 :: every], counted[every // 2 :: every]
         if len(places):
-            self.attention.train(now[places], last[places], self.class_of[target[places]], counted, steps or -(-len(places) // 64), rate=rate)
+            self.attention.train(now[places], last[places], self.class_of[target[places]], counted, -(-len(places) * again // 64), rate=rate)
         return len(places)
 
     def scores(self, ids: np.ndarray, first: np.ndarray, batch: int = 64) -> np.ndarray:
@@ -178,10 +176,8 @@ class LanguageModel:
 def learn_model(table: DataFrame, ids: int) -> LanguageModel:
     """Learn from all texts that are not held out.
 
-    Pair counts cover every text. The attention weights start from a few texts; then each task goes on
-    with its own texts and the results are averaged by the number of windows, first in groups of tasks.
+    Pair counts cover every text, and every window of every text teaches the attention weights.
     """
-    context = table.sparkSession.sparkContext
     single = dense(tallied(table, lambda ids, first: ids.astype(np.int64)), ids)
     place = np.full(ids, COMMON - 1)
     frequent = np.argsort(-single, kind="stable")[: COMMON - 1]
@@ -193,39 +189,48 @@ def learn_model(table: DataFrame, ids: int) -> LanguageModel:
         return now * COMMON + target  # each text ends with the end id, which stands before the next
 
     model = LanguageModel.of(single, place, dense(tallied(table, pairs), COMMON * COMMON).reshape(COMMON, COMMON))
-    few = table.where("not held_out").orderBy(F.xxhash64("row")).limit(START_ROWS).select(F.substring("ids", 1, 4000).alias("ids")).toArrow()
-    for batch in few.combine_chunks().to_batches():
-        for _, ids, first in texts_of(batch, 1 << 24):
-            model.learn(ids, first, 1, 4e-3, START_STEPS)
-    shared = context.broadcast(model)
+    again = -(-LEAST_WINDOWS * (WINDOW - OVERLAP) // max(int(single.sum()), 1))
+    for turn in range(ROUNDS if single.any() else 0):
+        share = table.where(F.pmod(F.xxhash64("row"), F.lit(ROUNDS)) == turn)
+        teach(share, model, 4e-3 * (1 - turn / ROUNDS), again)
+    return model
+
 
-    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def teach(table: DataFrame, model: LanguageModel, rate: float, again: int = 1) -> int:
+    """Train the attention weights on all texts of a table that are not held out.
+
+    Each task starts from the model's weights and goes over its own texts; the results are averaged by the
+    number of windows, first in groups of tasks. Returns the number of windows.
+    """
+    shared = table.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         model, seen = shared.value, 0
-        weights = {k: v.copy() for k, v in model.attention.weights.items()}
+        weights = model.attention.weights
         model.attention.weights = {k: v.copy() for k, v in weights.items()}
         for batch in batches:
-            for _, ids, first in texts_of(batch, 1 << 24):
-                seen += model.learn(ids, first, EVERY, 1e-3)
-        flat = np.concatenate([v.ravel() for v in model.attention.weights.values()]) * seen
+            for _, ids, first in texts_of(batch, 1 << 22):
+                seen += model.learn(ids, first, rate, again)
+        flat = np.concatenate([v.ravel() for v in model.attention.weights.values()]).astype(np.float64) * seen
         model.attention.weights = weights
-        columns = [pa.array([TaskContext.get().partitionId() % 16]), pa.array([seen]), pa.array([flat.astype(np.float64).tobytes()], pa.binary())]
+        columns = [pa.array([TaskContext.get().partitionId() % 16]), pa.array([seen]), pa.array([flat.tobytes()], pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, ["part", "seen", "sums"])
 
     def add(rows: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(x.as_py()) for x in rows["sums"])
         return pa.table({"seen": [sum(rows["seen"].to_pylist())], "sums": pa.array([total.tobytes()], pa.binary())})
 
-    refined = table.where("not held_out").select("ids").mapInArrow(refine, "part long, seen long, sums binary")
-    parts = refined.groupBy("part").applyInArrow(add, "seen long, sums binary").collect()
+    taught = table.where("not held_out").select("ids").mapInArrow(run, "part long, seen long, sums binary")
+    parts = taught.groupBy("part").applyInArrow(add, "seen long, sums binary").collect()
     seen = sum(p.seen for p in parts)
     if seen:
         flat, start = sum(np.frombuffer(p.sums) for p in parts) / seen, 0
         for name, old in model.attention.weights.items():
             model.attention.weights[name] = flat[start : start + old.size].reshape(old.shape).astype(np.float32)
             start += old.size
-    return model
+    return seen
 
 
 def scored(documents: DataFrame, ranks: bytes) -> DataFrame:

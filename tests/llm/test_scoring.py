@@ -18,7 +18,6 @@ RANKS = open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"),
 
 def test_scores_of_a_small_corpus(spark, monkeypatch):
     monkeypatch.setattr(scoring, "FREQUENT", 40)
-    monkeypatch.setattr(scoring, "EVERY", 2)
     rng = random.Random(8)
     parts = ["the", "tion", "ing", "ver", "er", "an", "st", "ou"]
     cycle = ["".join(rng.choice(parts) for _ in range(rng.randrange(1, 5))) for _ in range(90)]
@@ -75,3 +74,15 @@ def test_windows_count_every_place_once():
     first = np.cumsum([0, 0, 1, 31, 32, 33, 58, 59, 500, 0])
     places, counted = windows(np.zeros(first[-1]), first)
     assert sorted(places[counted].tolist()) == list(range(first[-1]))
+
+
+def test_every_window_of_every_training_text_teaches(spark, monkeypatch):
+    taught = []
+    teach = scoring.teach
+    monkeypatch.setattr(scoring, "teach", lambda *given: taught.append(teach(*given)))
+    monkeypatch.setattr(scoring, "LEAST_WINDOWS", 1)
+    rows = [(i, "the sea " * (i % 7)) for i in range(300)] + [(None, "a long text " * 3000)]
+    table = scoring.tokenised(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), RANKS).cache()
+    scoring.learn_model(table, len(scoring.starts_word(scoring.encoding(RANKS))))
+    sizes = [len(r.ids) // 2 for r in table.where("not held_out").collect()]
+    assert sum(taught) == len(windows(np.zeros(sum(sizes)), np.cumsum([0, *sizes]))[0])
