@@ -84,7 +84,8 @@ class Benchmark:
         """Candidate regions ``(document, text, first diagonal)`` that share enough q-grams.
 
         An alignment within the budget stays within budget + 1 neighbouring diagonals, so it lies
-        whole in one of the bands, which are twice as wide as their distance.
+        whole in one of the bands, which are twice as wide as their distance. A band can cross many
+        short documents; each counts only the q-grams that start in it.
         """
         if not len(self.hashes) or not len(chars.codes):
             return np.zeros((0, 3), np.int64)
@@ -98,15 +99,15 @@ class Benchmark:
         entry = np.repeat(self.begin[at], times) + nth
         text, diagonal = self.text[entry], np.repeat(place, times) - self.offset[entry]
         # Diagonals count over all documents of the slice; the shift keeps them positive.
-        band = (diagonal + int(self.length.max())) // self.step
-        key = np.concatenate([band, band - 1]) * len(self.texts) + np.tile(text, 2)
+        band = (diagonal + int(self.length.max())) // self.step + 1
+        bands = int(band.max(initial=0)) + 1
+        document = np.repeat(np.searchsorted(chars.first, place, side="right") - 1, times)
+        key = (np.tile(document, 2) * bands + np.concatenate([band, band - 1])) * len(self.texts) + np.tile(text, 2)
         key, count = np.unique(key, return_counts=True)
-        text, band = key % len(self.texts), key // len(self.texts)
+        text, key = key % len(self.texts), key // len(self.texts)
         enough = count >= self.least[text]
-        text, start = text[enough], band[enough] * self.step - int(self.length.max())
-        middle = np.clip(start + self.step + self.length[text] // 2, 0, len(chars.codes) - 1)
-        document = np.searchsorted(chars.first, middle, side="right") - 1
-        return np.stack([document, text, start], axis=1)
+        document, band, text = key[enough] // bands, key[enough] % bands - 1, text[enough]
+        return np.stack([document, text, band * self.step - int(self.length.max())], axis=1)
 
     def align(self, chars: Characters, document: int, text: int, start: int) -> tuple[int, int, int]:
         """Fewest edits that turn the text into a stretch of the document within the band.

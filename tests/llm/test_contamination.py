@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from terroir.llm import contamination
 from terroir.llm.contamination import EDITS, Q, contaminated
@@ -60,3 +61,16 @@ def test_finds_what_full_alignment_finds(spark):
             assert plain(texts[r.doc_id][r.from_char : r.to_char]) == plain(by_item[r.item_id])
     assert contaminated(documents.limit(0), benchmark).count() == contaminated(documents, benchmark.limit(0)).count() == 0
     assert contamination.Q == 8
+
+
+def test_long_items_do_not_hide_short_documents():
+    rng = random.Random(5)
+    letters = lambda n: "".join(rng.choice("abcdefgh ij") for _ in range(n)).replace("  ", " a").strip().ljust(n, "k")
+    items = [letters(8000), letters(80), letters(150)]
+    texts = []
+    for i in range(300):
+        item, size = rng.choice([(items[1], 90), (items[2], 200)])
+        before = rng.choice([0, (size - len(item)) // 2, size - len(item)])
+        texts.append(letters(before) + item + letters(size - len(item) - before) if i % 3 else letters(size))
+    found = contamination.Benchmark([0, 1, 2], items).matches(pa.array(texts))
+    assert {(d, t) for d, t, *_ in found} == {(d, t) for d, text in enumerate(texts) for t, item in enumerate(items) if item in text}
