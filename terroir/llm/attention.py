@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 #: Ids seen at once, and how many of them only serve as context in all but a text's first window.
@@ -25,10 +27,10 @@ class Attention:
         self.weights["base"] *= 0
         self.mask = np.tri(WINDOW, dtype=np.float32)
 
-    def forward(self, now: np.ndarray, last: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
+    def forward(self, now: np.ndarray, last: np.ndarray, counted: np.ndarray, prior: np.ndarray | float = 0) -> tuple[np.ndarray, np.ndarray, tuple]:
         """Scores of the classes after each counted place of windows of ids.
 
-        Returns the scores, the sum of their exponentials, and what the backward pass needs.
+        ``prior`` holds scores to start from, one row for each counted place. Returns the scores, the sum of their exponentials, and what the backward pass needs.
         """
         w = self.weights
         x = w["now"][now] + w["last"][last] + w["place"]
@@ -44,18 +46,19 @@ class Attention:
         np.maximum(h, 0, out=h)
         y = h @ w["out"]
         y += w["base"]
+        y += prior
         np.minimum(y, LIMIT, out=y)
         e = np.exp(y)
         return y, e.sum(axis=1), (now, last, flat, q, k, v, a, z, h, e, rows)
 
-    def log_chance(self, now: np.ndarray, last: np.ndarray, target: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    def log_chance(self, now: np.ndarray, last: np.ndarray, target: np.ndarray, counted: np.ndarray, prior: np.ndarray | float = 0) -> np.ndarray:
         """Natural log probability of the target class at each counted place."""
-        y, total, _ = self.forward(now, last, counted)
+        y, total, _ = self.forward(now, last, counted, prior)
         return y[np.arange(len(y)), target[counted]] - np.log(total)
 
-    def gradient(self, now: np.ndarray, last: np.ndarray, target: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
+    def gradient(self, now: np.ndarray, last: np.ndarray, target: np.ndarray, counted: np.ndarray, prior: np.ndarray | float = 0) -> dict[str, np.ndarray]:
         """Gradient of the mean surprise at the counted places."""
-        _, total, (now, last, flat, q, k, v, a, z, h, d, rows) = self.forward(now, last, counted)
+        _, total, (now, last, flat, q, k, v, a, z, h, d, rows) = self.forward(now, last, counted, prior)
         w, scale = self.weights, np.float32(flat.shape[1] ** -0.5)
         d /= total[:, None]
         d[np.arange(len(d)), target[counted]] -= 1
@@ -81,8 +84,8 @@ class Attention:
             g[name][found] = np.add.reduceat(dx[order], first, axis=0)
         return g
 
-    def train(self, now: np.ndarray, last: np.ndarray, target: np.ndarray, counted: np.ndarray, steps: int, batch: int = 64, rate: float = 3e-3, seed: int = 0) -> None:
-        """Go over the windows for a number of steps with Adam and a falling rate."""
+    def train(self, now: np.ndarray, last: np.ndarray, target: np.ndarray, counted: np.ndarray, prior: Callable, steps: int, batch: int = 64, rate: float = 3e-3, seed: int = 0) -> None:
+        """Go over the windows for a number of steps with Adam and a falling rate; ``prior`` gives the scores to start from for some of the windows."""
         m = {k: np.zeros_like(v) for k, v in self.weights.items()}
         s = {k: np.zeros_like(v) for k, v in self.weights.items()}
         rng, order = np.random.default_rng(seed), np.zeros(0, dtype=np.int64)
@@ -91,7 +94,7 @@ class Attention:
                 order = rng.permutation(len(now))
             rows, order = order[:batch], order[batch:]
             speed = rate * min(1, (step + 1) / 50) * (1 - step / steps) ** 0.5
-            for name, g in self.gradient(now[rows], last[rows], target[rows], counted[rows]).items():
+            for name, g in self.gradient(now[rows], last[rows], target[rows], counted[rows], prior(rows)).items():
                 m[name] += 0.1 * (g - m[name])
                 s[name] += 0.01 * (g * g - s[name])
                 fix = (1 - 0.9 ** (step + 1)), (1 - 0.99 ** (step + 1))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -46,10 +47,14 @@ def test_chances_add_up_to_one():
     rng = np.random.default_rng(3)
     single = rng.integers(0, 50, 3000).astype(float)
     place = np.minimum(np.arange(3000), scoring.COMMON - 1)
-    model = scoring.LanguageModel.of(single, place, rng.integers(0, 3, (scoring.COMMON,) * 2).astype(float))
+    class_of = scoring.classes(single, place, rng.integers(0, 3, (scoring.COMMON,) * 2).astype(float))
+    pairs = rng.integers(0, 3, (3000, 3000))
+    follow = np.array([np.bincount(class_of, weights=row, minlength=scoring.SINGLE + scoring.GROUPS) for row in pairs])
+    model = scoring.LanguageModel.of(single, place, class_of, follow)
     start = rng.integers(0, 3000, 40)
     ids = np.concatenate([np.append(start, i) for i in range(3000)])
     every = model.scores(ids, np.arange(3001) * 41) - model.scores(np.tile(start, 3000), np.arange(3001) * 40)
+    every += np.log(pairs[start[-1]] + model.plus)
     assert np.exp(every).sum() == pytest.approx(1, abs=1e-3)
 
 
@@ -83,6 +88,21 @@ def test_every_window_of_every_training_text_teaches(spark, monkeypatch):
     monkeypatch.setattr(scoring, "LEAST_WINDOWS", 1)
     rows = [(i, "the sea " * (i % 7)) for i in range(300)] + [(None, "a long text " * 3000)]
     table = scoring.tokenised(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), RANKS).cache()
-    scoring.learn_model(table, len(scoring.starts_word(scoring.encoding(RANKS))))
+    ids = len(scoring.starts_word(scoring.encoding(RANKS)))
+    scoring.learn_model(table, scoring.tallied(table, lambda i, first: scoring.pair_keys(i, first, ids - 1)), ids)
     sizes = [len(r.ids) // 2 for r in table.where("not held_out").collect()]
     assert sum(taught) == len(windows(np.zeros(sum(sizes)), np.cumsum([0, *sizes]))[0])
+
+
+def test_rare_ids_are_told_apart_as_context(spark):
+    encoder = scoring.encoding(RANKS)
+    tokens = (encoder.decode_single_token_bytes(i) for i in range(encoder.n_vocab))
+    words = [t.decode().strip() for t in tokens if re.fullmatch(rb" [a-z]{4,}", t)][:1580]
+    common, cues, answers = words[:1500], words[1500:1540], words[1540:]
+    held = [i for i in range(10_000) if zlib.crc32(str(i).encode()) % 5 == 1]
+    rows = [(None, " ".join(common))] * 6 + [(None, f"{c} {a}") for c, a in zip(cues, answers)] * 4
+    right = [f"{c} {a}" for c, a in zip(cues, answers)]
+    wrong = [f"{c} {a}" for c, a in zip(cues, answers[1:] + answers[:1])]
+    rows += list(zip(held, right + wrong))
+    score = {r.doc_id: r.score for r in scoring.scored(spark.createDataFrame(rows, "doc_id long, text string"), RANKS).collect()}
+    assert all(score[a] > score[b] + 0.5 for a, b in zip(held[:40], held[40:80]))
