@@ -8,7 +8,7 @@ import numpy as np
 
 #: Ids seen at once, and how many of them only serve as context in all but a text's first window.
 WINDOW = 32
-OVERLAP = 6
+OVERLAP = 16
 #: Scores stop here, so their exponentials stay finite.
 LIMIT = np.float32(60)
 

@@ -79,6 +79,9 @@ def test_windows_count_every_place_once():
     first = np.cumsum([0, 0, 1, 31, 32, 33, 58, 59, 500, 0])
     places, counted = windows(np.zeros(first[-1]), first)
     assert sorted(places[counted].tolist()) == list(range(first[-1]))
+    start = first[np.searchsorted(first, places[:, 0], side="right") - 1]
+    behind = np.arange(places.shape[1]) + np.zeros_like(places)
+    assert (behind >= np.minimum(places - start[:, None], 16))[counted].all()
 
 
 def test_every_window_of_every_training_text_teaches(spark, monkeypatch):
