@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -154,17 +155,23 @@ def top_k(embeddings: DataFrame, every: int = 50, k: int = 5, scale: int = 256)
     """The k best partners by integer inner product of every vector whose id is divisible by ``every``.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller ``vec_id``. Components become
-    ``floor(scale * x)``. All vectors but the query's own are candidates, and the result is exact. Vectors
-    that are null, empty, or hold null or non-finite components take no part, nor do rows without
-    ``vec_id`` or vectors of another length than the longest; of rows with the same ``vec_id`` one counts.
-    Rings with many vectors and large sets of queries are compared in parts.
+    ``floor(scale * x)``. All vectors of the query's length but its own are candidates, and the result is exact.
+    Vectors that are null, empty, or hold null or non-finite components take no part, nor do rows without
+    ``vec_id``; of rows with the same ``vec_id`` one counts.
     """
-    spark = embeddings.sparkSession
     vectors = stored(quantised(embeddings, scale), "vectors")
-    width = vectors.agg(F.max(F.size("v"))).first()[0]
-    if width is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    vectors = vectors.where(F.size("v") == width)
+    widths = sorted(row[0] for row in vectors.select(F.size("v")).distinct().collect())
+    if not widths:
+        return embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    return reduce(DataFrame.union, (top_k_of_width(vectors.where(F.size("v") == width), width, every, k) for width in widths))
+
+
+def top_k_of_width(vectors: DataFrame, width: int, every: int, k: int) -> DataFrame:
+    """The k best partners among vectors of one length.
+
+    Rings with many vectors and large sets of queries are compared in parts.
+    """
+    spark = vectors.sparkSession
     square = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
     longest = vectors.agg(F.max(square)).first()[0]
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).select("v").toArrow()

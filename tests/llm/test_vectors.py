@@ -36,3 +36,9 @@ def test_few_rows(spark):
     table = spark.createDataFrame([(0, [1.0, 2.0], "", ""), (1, [1.0, 0.0], "", "")], SCHEMA)
     assert [tuple(r) for r in vectors.top_k(table).collect()] == [(0, 1, 1, 65536)]
     assert vectors.top_k(table.limit(1)).count() == vectors.top_k(table.limit(0)).count() == 0
+
+
+def test_each_length_is_searched_on_its_own(spark):
+    rows = [(0, [1.0, 2.0]), (1, [1.0, 0.0]), (2, [3.0, 0.0]), (50, [1.0] * 3), (51, [2.0] * 3), (100, [1.0] * 9)]
+    found = vectors.top_k(spark.createDataFrame([(*r, "", "") for r in rows], SCHEMA)).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 2, 3 * 65536), (0, 2, 1, 65536), (50, 1, 51, 6 * 65536)]
