@@ -16,6 +16,8 @@ from terroir.llm.words import Words, mixed, slices
 BUCKET_BITS = 16
 #: Target documents used at most; a fixed pseudorandom choice of the labelled ones.
 TARGET_ROWS = 20_000
+#: Neutral n-grams added to every text, so that one or two words are too little evidence to reject it for a small difference.
+NEUTRAL = 6
 #: Kinds of characters in a word: lower case, upper case, digits, sentence marks, other marks, non-ASCII.
 _KINDS = np.zeros(256, dtype=np.uint8)
 _KINDS[33:127] = 16
@@ -87,7 +89,7 @@ def gumbel(ids: np.ndarray, seed: int) -> np.ndarray:
 
 
 def importance(documents: DataFrame, weights: np.ndarray, sharpness: float, seed: int) -> DataFrame:
-    """Add ``ngrams``, ``log_ratio`` (mean over the text's n-grams) and ``key`` to the documents' ids.
+    """Add ``ngrams``, ``log_ratio`` (mean over the text's n-grams and ``NEUTRAL`` more) and ``key`` to the documents' ids.
 
     ``key`` is the tempered log importance weight plus Gumbel noise: the k largest keys are a
     sample of k documents without replacement in proportion to ``exp(sharpness * log_ratio)``.
@@ -101,7 +103,7 @@ def importance(documents: DataFrame, weights: np.ndarray, sharpness: float, seed
                 text, buckets = ngrams(part.column("text"), bits)
                 count = np.bincount(text, minlength=part.num_rows)
                 total = np.bincount(text, weights=shared.value[buckets], minlength=part.num_rows)
-                mean = total / np.maximum(count, 1)
+                mean = total / (count + NEUTRAL)
                 ids = part.column("doc_id")
                 key = sharpness * mean + gumbel(ids.fill_null(-1).to_numpy(zero_copy_only=False), seed)
                 columns = [ids, pa.array(count), pa.array(mean), pa.array(key)]

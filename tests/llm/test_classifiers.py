@@ -37,6 +37,13 @@ def test_quality_keeps_what_resembles_good_texts(spark):
     assert quality.resample(documents, labels.limit(0)).count() == 0
 
 
+def test_one_word_is_little_evidence(spark):
+    documents = spark.createDataFrame([(1, "word"), (2, "word " * 50)], "doc_id long, text string")
+    ratio = lambda weight: {r.doc_id: r.log_ratio for r in quality.importance(documents, np.full(1 << 16, weight), 100.0, 7).collect()}
+    slight, strong = ratio(-0.4), ratio(-2.0)
+    assert slight[1] > -0.15 > slight[2] and max(strong.values()) < -0.15
+
+
 def test_kth_largest_is_exact(spark):
     values = [float(x) for x in np.random.default_rng(1).normal(size=500)] + [0.5] * 40 + [-1e9, 1e9]
     table = spark.createDataFrame([(v,) for v in values], "v double")
