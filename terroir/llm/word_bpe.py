@@ -12,6 +12,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ _NEVER = float("inf")
 
 
 class WordBpe:
-    """Encoder and decoder of one tokenizer file."""
+    """Encoder of one tokenizer file."""
 
     _kept: dict[str, WordBpe] = {}
 
@@ -52,7 +53,6 @@ class WordBpe:
         special = self.library.get_added_tokens_decoder()
         self.special = {token.content: i for i, token in special.items()}
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if special else None
-        self.tokens = np.array([self.library.id_to_token(i) or "" for i in range(self.library.get_vocab_size())], object)
         self.plain_case = all(self.normal(chr(c)) in (chr(c).lower(), " ") for c in range(0x300))
         self.pairs: dict[tuple[int, int], bool] = {}
         self.pieces: dict[str, bytes] = {}
@@ -160,9 +160,20 @@ class WordBpe:
         whole = [b"".join([b"".join([known[p] for p in part]) if isinstance(part, list) else np.array(part, "<i4").tobytes() for part in parts]) for parts in cut]
         return [np.frombuffer(ids, "<i4") for ids in whole]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The tokens of a text joined by spaces, as a tokenizer file without a decoder asks for."""
-        return " ".join([" ".join(self.tokens[ids[i : i + BLOCK]].tolist()) for i in range(0, len(ids), BLOCK)])
+
+@lru_cache(maxsize=4)
+def token_strings(content: str) -> np.ndarray:
+    """The token of every id."""
+    file = json.loads(content)
+    ids = file["model"]["vocab"] | {token["content"]: token["id"] for token in file["added_tokens"]}
+    tokens = np.full(max(ids.values()) + 1, "", object)
+    tokens[list(ids.values())] = list(ids)
+    return tokens
+
+
+def decode(ids: np.ndarray, tokens: np.ndarray) -> str:
+    """The tokens of a text joined by spaces, as a tokenizer file without a decoder asks for."""
+    return " ".join([" ".join(tokens[ids[i : i + BLOCK]].tolist()) for i in range(0, len(ids), BLOCK)])
 
 
 def tokenizer_text(spark: SparkSession, tokenizer_file: str):
@@ -195,11 +206,11 @@ def decoded(encoded_texts: DataFrame, tokenizer_file: str) -> DataFrame:
     content = tokenizer_text(encoded_texts.sparkSession, tokenizer_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = WordBpe.shared(content.value)
+        tokens = token_strings(content.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                texts = [decoder.decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in part.column("ids")]
+                texts = [decode(ids.values.to_numpy(), tokens) if ids.is_valid else "" for ids in part.column("ids")]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
 
     return encoded_texts.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded string")

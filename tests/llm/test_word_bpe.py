@@ -15,10 +15,13 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 PARTS = ["a", "b", "the", "ing", "oo", "ß", "Σ", "İ", "é", "é", "12", "'s", "'", "!!", "...", " ", "  ", "\n", "\x1c", "\xa0", "中", "😀", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>", "Z"]
 
 
+with open(FILE, encoding="utf-8") as file:
+    CONTENT = file.read()
+
+
 @pytest.fixture(scope="module")
 def encoder():
-    with open(FILE, encoding="utf-8") as file:
-        return word_bpe.WordBpe(file.read())
+    return word_bpe.WordBpe(CONTENT)
 
 
 @settings(max_examples=1000, deadline=None)
@@ -27,7 +30,7 @@ def test_same_ids_and_text_as_the_library(encoder, text):
     expected = encoder.library.encode(text, add_special_tokens=False).ids
     ids = encoder.encode([text])[0]
     assert ids.tolist() == expected
-    assert encoder.decode(ids) == encoder.library.decode(expected, skip_special_tokens=False)
+    assert word_bpe.decode(ids, word_bpe.token_strings(CONTENT)) == encoder.library.decode(expected, skip_special_tokens=False)
 
 
 def test_shared_beginnings_are_walked_once(encoder):
