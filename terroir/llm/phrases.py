@@ -29,8 +29,8 @@ FULL_SCORE = 1_000_000
 #: A limit that left too few phrases is divided by this.
 LOWERED = 16
 #: Bytes of text, and words, that are handled at once.
-BLOCK_BYTES = 1 << 20
-BLOCK_WORDS = 1 << 20
+BLOCK_BYTES = 1 << 19
+BLOCK_WORDS = 1 << 18
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[*b".,;:!?\n\x0b\x0c\r"]] = True
@@ -122,7 +122,7 @@ def frequent_runs(texts: DataFrame, words: DataFrame) -> DataFrame:
                 waiting.append(np.where(may_hold(frequent.value, block.keys), block.keys, np.uint64(0)))
                 size += len(waiting[-1])
                 # A run may go on in the next block, unless this one ends with a piece.
-                if size >= BLOCK_WORDS // 8 and not waiting[-1][-1:].any():
+                if size >= BLOCK_WORDS // 4 and not waiting[-1][-1:].any():
                     yield packed(waiting)
                     waiting, size = [], 0
             yield packed(waiting)
