@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from terroir.llm.key_filter import key_filter, may_hold
 from terroir.llm.storage import stored
-from terroir.llm.words import mixed, spans_hash
+from terroir.llm.words import mixed, slices, spans_hash
 
 #: A phrase is kept from this count on.
 LEAST_COUNT = 30
@@ -31,6 +31,8 @@ LOWERED = 16
 #: Bytes of text, and words, that are handled at once.
 BLOCK_BYTES = 1 << 19
 BLOCK_WORDS = 1 << 18
+#: Words in a row of the stored runs, or a few more: a batch of rows stays small.
+ROW_WORDS = 256
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[*b".,;:!?\n\x0b\x0c\r"]] = True
@@ -112,7 +114,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 def frequent_runs(texts: DataFrame, words: DataFrame) -> DataFrame:
-    """The corpus as runs of frequent words (``keys``: their hashes, 0 between runs); single words are left out."""
+    """The corpus as runs of frequent words (``keys``: their hashes, 0 before each run); single words are left out."""
     frequent = texts.sparkSession.sparkContext.broadcast(key_filter(words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +136,11 @@ def frequent_runs(texts: DataFrame, words: DataFrame) -> DataFrame:
         beside = used[1:-1] & (used[:-2] | used[2:])
         kept = beside | np.append(beside[1:] & ~beside[:-1], False) if len(beside) else beside
         runs = np.where(beside, keys[1:-1], np.uint64(0))[kept]
-        return pa.RecordBatch.from_arrays([pa.array([runs.tobytes()])], ["keys"])
+        gaps = np.flatnonzero(runs == 0)
+        cuts = np.unique(gaps[np.searchsorted(gaps, np.arange(0, gaps[-1] + 1, ROW_WORDS))]) if len(gaps) else gaps
+        ends = pa.py_buffer((np.append(cuts, len(runs)) * 8).astype(np.int32))
+        rows = pa.Array.from_buffers(pa.binary(), len(cuts), [None, ends, pa.py_buffer(runs)])
+        return pa.RecordBatch.from_arrays([rows], ["keys"])
 
     return stored(texts.mapInArrow(run, "keys binary"), "runs")
 
@@ -149,15 +155,11 @@ def counted(runs: DataFrame, size: int, pairs: np.ndarray | None = None, **chose
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            waiting, length = [], 0
-            for row in batch.column("keys"):
-                waiting += [np.frombuffer(row.as_buffer(), np.uint64), np.zeros(1, np.uint64)]
-                length += len(waiting[-2])
-                if length >= BLOCK_WORDS:
-                    yield table(np.concatenate(waiting))
-                    waiting, length = [], 0
-            if length >= size:
-                yield table(np.concatenate(waiting))
+            for part in slices(batch, "keys", 8 * BLOCK_WORDS):
+                # Every row begins with a 0, so the rows can be read as one.
+                words = np.frombuffer(b"".join(part.column("keys").to_pylist()), np.uint64)
+                if len(words) >= size:
+                    yield table(words)
 
     def table(words: np.ndarray) -> pa.RecordBatch:
         pairs, chosen = shared.value
