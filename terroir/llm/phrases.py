@@ -130,8 +130,7 @@ def frequent_runs(texts: DataFrame, words: DataFrame) -> DataFrame:
             yield packed(waiting)
 
     def packed(waiting: list[np.ndarray]) -> pa.RecordBatch:
-        edge = np.zeros(1, np.uint64)
-        keys = np.concatenate([edge, *waiting, edge])
+        keys = np.concatenate([np.zeros(2, np.uint64), *waiting, np.zeros(1, np.uint64)])
         used = keys != 0
         beside = used[1:-1] & (used[:-2] | used[2:])
         kept = beside | np.append(beside[1:] & ~beside[:-1], False) if len(beside) else beside
