@@ -49,9 +49,17 @@ _FUNCTIONS = {
     "terroir_num_points": ("NumPoints", "int"),
     "terroir_as_text": ("AsText", "string"),
     "terroir_from_text": ("FromText", "binary"),
+    "terroir_in_lonlat_frame": ("InLonLatFrame", "boolean"),
     "terroir_hausdorff_distance": ("HausdorffDistance", "double"),
 }
-
+# The same for functions outside that class.
+_FILE_FUNCTIONS = {
+    "terroir_join_collection": ("JoinCollection", "bigint"),
+    "terroir_from_geojson": ("GeoJson", "binary"),
+    "terroir_write_file": ("Files$Write", "bigint"),
+    "terroir_parquet_schema": ("Files$Schema", "string"),
+    "terroir_add_geo_entry": ("Files$AddGeoEntry", "bigint"),
+}
 
 
 def _spark_jars_dir() -> str:
@@ -102,7 +110,8 @@ def register(spark: SparkSession) -> None:
     with _LOCK:
         jar = spark.conf.get("spark.terroir.geometryJar", None) or build_jar()
         spark.sql(f"ADD JAR '{jar}'")
-        spark.udf.registerJavaFunction("terroir_join_collection", "terroir.geometry.JoinCollection", "bigint")
+        for name, (cls, rtype) in _FILE_FUNCTIONS.items():
+            spark.udf.registerJavaFunction(name, f"terroir.geometry.{cls}", rtype)
         for name, (cls, rtype) in _FUNCTIONS.items():
             spark.udf.registerJavaFunction(name, f"{_CLASS}${cls}", rtype)
 
@@ -183,6 +192,31 @@ def overlap_area(a, b) -> Column:
     return _call("terroir_overlap_area", a, b)
 
 
+def in_lonlat_frame(geom, frame: tuple[float, float, float, float]) -> Column:
+    """Whether a Lambert-93 shape has a point in the frame (west, south, east, north) in degrees, borders included."""
+    return _call("terroir_in_lonlat_frame", geom, *[F.lit(float(v)) for v in frame])
+
+
+def from_geojson(text) -> Column:
+    """WKB of a GeoJSON geometry text, with its parts, rings and vertices in their order."""
+    return _call("terroir_from_geojson", text)
+
+
+def write_file(path, content) -> Column:
+    """Writes binary ``content`` as the file ``path``; gives its size."""
+    return _call("terroir_write_file", path, content)
+
+
+def parquet_schema(path) -> Column:
+    """The columns of a Parquet file as Spark schema text, native geometry as binary with its ``crs`` as metadata."""
+    return _call("terroir_parquet_schema", path)
+
+
+def add_geo_entry(source, target, entry) -> Column:
+    """Copies a Parquet file with the GeoParquet ``entry`` in its footer; gives its number of rows."""
+    return _call("terroir_add_geo_entry", source, target, entry)
+
+
 def is_valid(geom) -> Column:
     """OGC validity of a geometry."""
     return _call("terroir_is_valid", geom)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from terroir.functions import code_group, hectares_3, stats_slug
 from terroir.functions.projection import lambert93_to_lonlat
 from terroir.operators import rank_within, roll_up, share_of_total, surface_totals, top_k_in_group
+from terroir.session import fresh_file
+from terroir.sinks.json_array import published
 from terroir.sources import read_cover
 
 # Six-slot categorical palette of the land cover map, in group rank order.
@@ -29,8 +31,10 @@ def cover_stats(cover: DataFrame) -> DataFrame:
     return shares.select("code", code_group(F.col("code")).alias("cs_top"), "n_polygones", "surface_ha", "part_surface")
 
 
-def cover_stats_job(spark: SparkSession, root: str) -> DataFrame:
-    return cover_stats(read_cover(spark, root))
+def cover_stats_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Writes the land cover statistics as a JSON array at ``path``, a new file by default, and returns them."""
+    stats = cover_stats(read_cover(spark, root))
+    return published(stats, path or fresh_file(spark, "stats-cs"), [F.col("surface_ha").desc_nulls_last()])
 
 
 def _commune_grain(cover: DataFrame) -> DataFrame:
@@ -99,8 +103,10 @@ def commune_cover_stats(cover: DataFrame) -> DataFrame:
     )
 
 
-def commune_cover_stats_job(spark: SparkSession, root: str) -> DataFrame:
-    return commune_cover_stats(read_cover(spark, root))
+def commune_cover_stats_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Writes the communes' land cover statistics as a JSON array at ``path``, a new file by default, and returns them."""
+    stats = commune_cover_stats(read_cover(spark, root))
+    return published(stats, path or fresh_file(spark, "stats-commune-ocs"), [F.col("commune").asc_nulls_last()])
 
 
 def cover_overview_totals(cover_stats_df: DataFrame, commune_cover_stats_df: DataFrame) -> DataFrame:

@@ -37,6 +37,8 @@ from terroir.operators import (
 )
 from terroir.operators.labels import UNCLASSIFIED
 from terroir.functions.projection import lambert93_to_lonlat
+from terroir.session import fresh_file
+from terroir.sinks.json_array import published
 from terroir.sources import describe_columns, read_crop_codes, read_parcels
 
 LABEL_KEY = ["code_cultu", "nom_culture", "num_chapitre", "nom_chapitre", "categorie_surf_agricole"]
@@ -48,8 +50,14 @@ TOP_CHAPTERS = 7
 MAJOR_SHARE = 0.01
 
 
+#: View under which the dictionary is registered for labelling.
+DICTIONARY_VIEW = "dico"
+
+
 def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return read_parcels(spark, root), read_crop_codes(spark, root)
+    """The parcels, and the dictionary through the view that all labelling reads."""
+    read_crop_codes(spark, root).createOrReplaceTempView(DICTIONARY_VIEW)
+    return read_parcels(spark, root), spark.table(DICTIONARY_VIEW)
 
 
 # --------------------------------------------------------------------------- dictionary
@@ -60,11 +68,12 @@ def crop_dictionary(dictionary: DataFrame) -> DataFrame:
     return dictionary.orderBy(F.col("num_chapitre").asc_nulls_last(), F.col("code_culture").asc_nulls_last())
 
 
-def crop_dictionary_job(spark: SparkSession, root: str) -> DataFrame:
-    """Loads the dictionary and registers it as the temporary view ``dico``."""
+def crop_dictionary_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Loads the dictionary, registers it as the view ``dico`` and writes it as a JSON array at ``path``."""
     dico = crop_dictionary(read_crop_codes(spark, root))
-    dico.createOrReplaceTempView("dico")
-    return dico
+    dico.createOrReplaceTempView(DICTIONARY_VIEW)
+    order = [F.col("num_chapitre").asc_nulls_last(), F.col("code_culture").asc_nulls_last()]
+    return published(dico, path or fresh_file(spark, "dico-culture"), order)
 
 
 # --------------------------------------------------------------------------- crop statistics
@@ -80,8 +89,10 @@ def crop_stats(parcels: DataFrame, dictionary: DataFrame) -> DataFrame:
     return share_of_total(totals, "surface_ha", "part_surface")
 
 
-def crop_stats_job(spark: SparkSession, root: str) -> DataFrame:
-    return crop_stats(*_tables(spark, root))
+def crop_stats_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Writes the crop statistics as a JSON array at ``path``, a new file by default, and returns them."""
+    stats = crop_stats(*_tables(spark, root))
+    return published(stats, path or fresh_file(spark, "stats-culture"), [F.col("surface_ha").desc_nulls_last()])
 
 
 def crop_stats_by_department(parcels: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -260,8 +271,10 @@ def commune_stats(parcels: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def commune_stats_job(spark: SparkSession, root: str) -> DataFrame:
-    return commune_stats(*_tables(spark, root))
+def commune_stats_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Writes the commune statistics as a JSON array at ``path``, a new file by default, and returns them."""
+    stats = commune_stats(*_tables(spark, root))
+    return published(stats, path or fresh_file(spark, "stats-commune"), [F.col("commune").asc_nulls_last()])
 
 
 def commune_overview_coordinates(commune_stats_df: DataFrame) -> DataFrame:

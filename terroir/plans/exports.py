@@ -43,7 +43,7 @@ from terroir.sinks.files import FileSystem
 from terroir.sinks.json_array import bracketed_lines, write_lines_file
 from terroir.sources import read_cover, read_crop_codes, read_json_array, read_parcels
 from terroir.sinks.geojson import current_run_dir
-from terroir.sources.json_files import read_feature_collections, read_zone_features
+from terroir.sources.json_files import read_feature_collections, read_feature_lines, read_zone_features
 
 CROP_STATS_SCHEMA = (
     "code_cultu string, nom_culture string, num_chapitre string, nom_chapitre string, "
@@ -318,6 +318,13 @@ def read_commune_cover_features_job(spark: SparkSession, root: str, commune: str
     return features.select("k", "u", "s", "geometry_type")
 
 
+def load_cover_maps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Exports land cover by commune, then loads every written file back as one table with geometry in degrees."""
+    out = fresh_dir(spark, "cover-by-commune")
+    export_cover_by_commune(read_cover(spark, root), out)
+    return read_feature_lines(spark, f"{current_run_dir(spark, out)}/*.geojson", "k string, u string, s double")
+
+
 def read_stats_json_job(spark: SparkSession, root: str) -> DataFrame:
     """Publishes crop statistics as a JSON array, then loads it back with the declared schema."""
     path = f"{fresh_dir(spark, 'crop-stats')}.json"

@@ -37,3 +37,8 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder path under :func:`work_dir` for one run of a job."""
     return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def fresh_file(spark: SparkSession, name: str) -> str:
+    """Path of a new JSON file in a folder of its own under :func:`work_dir`."""
+    return f"{fresh_dir(spark, name)}/{name}.json"

@@ -57,6 +57,15 @@ def write_json_array(df: DataFrame, path: str, order_by: list[Column]) -> str:
     return write_lines_file(bracketed_lines(items, order_by, "[", "]"), path)
 
 
+def published(df: DataFrame, path: str, order_by: list[Column]) -> DataFrame:
+    """Writes a result table as a JSON array and returns what was written, so that it is computed once.
+
+    The rows come back from the file in its order, with the columns and types of ``df``.
+    """
+    write_json_array(df, path, order_by)
+    return df.sparkSession.read.schema(df.schema).option("multiLine", True).json(path)
+
+
 def write_json_object(df: DataFrame, key: str, value: str, path: str) -> str:
     """Writes a two-column table as one JSON object ``{key: value, ...}`` ordered by key."""
     pair = F.to_json(F.create_map(F.col(key), F.col(value)))

@@ -16,6 +16,7 @@ import sys
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
+from decimal import Decimal, InvalidOperation
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -95,11 +96,16 @@ def sheet_rows(data: bytes) -> list[list[str | None]]:
 
 
 def _number_text(raw: str) -> str:
+    """The digits of a number cell without exponent or trailing zeros; what is no number stays as it is."""
     try:
-        f = float(raw)
-    except ValueError:
+        number = Decimal(raw.strip())
+    except InvalidOperation:
         return raw
-    return str(int(f)) if f.is_integer() and abs(f) < 1e15 else repr(f)
+    if not number.is_finite():
+        return raw
+    text = f"{number:f}"
+    text = text.rstrip("0").rstrip(".") if "." in text else text
+    return "0" if text in ("-0", "") else text
 
 
 def read_workbook(spark: SparkSession, paths, schema: T.StructType | str) -> DataFrame:

@@ -49,6 +49,15 @@ def test_overlay_of_small_shapes(spark):
     assert got[None, "CS1"] == pytest.approx((0.5, 1.0))
 
 
+def test_middle_of_a_star_is_outside(spark):
+    """A five-pointed star drawn in one line winds around its middle twice."""
+    points = [(round(200 + 100 * math.sin(0.8 * math.pi * i), 3), round(200 + 100 * math.cos(0.8 * math.pi * i), 3)) for i in range(5)]
+    star = "POLYGON ((" + ", ".join(f"{x} {y}" for x, y in [*points, points[0]]) + "))"
+    parcels = shapes_table(spark, [("STR", star)], "code_cultu string, geom string")
+    cover = shapes_table(spark, [("CS1", "POLYGON " + square(190, 190, 20)), ("CS2", "POLYGON " + square(198, 280, 4))], "cs24 string, geom string")
+    assert [(r.cs_top, r.surface_ha) for r in overlay.crop_cover_overlay(parcels, cover).collect()] == [("CS2", pytest.approx(16e-4))]
+
+
 def test_overlay_does_not_depend_on_the_cell_size(spark):
     tables = [spark.read.parquet(f"{data_dir('odd')}/{t}.parquet") for t in ("parcels", "cover")]
     found = [

@@ -6,6 +6,7 @@ import re
 
 import pytest
 from terroir.plans import cover, crops
+from terroir.sources import read_cover, read_crop_codes, read_parcels
 from tests.helpers import data_dir, same_multiset, spark_rows
 
 
@@ -24,19 +25,21 @@ def root():
 
 
 def test_statistics_never_read_geometry(spark, root):
-    for job in (crops.crop_stats_job, crops.commune_stats_job, cover.cover_stats_job, cover.commune_cover_stats_job):
-        schemas = [s for s in read_schemas(job(spark, root)) if "area" in s]
+    parcels, codes, land = read_parcels(spark, root), read_crop_codes(spark, root), read_cover(spark, root)
+    stats = [crops.crop_stats(parcels, codes), crops.commune_stats(parcels, codes), cover.cover_stats(land), cover.commune_cover_stats(land)]
+    for df in stats:
+        schemas = [s for s in read_schemas(df) if "area" in s]
         assert schemas and all("geom" not in s for s in schemas), schemas
 
 
 def test_commune_stats_reads_only_needed_columns(spark, root):
-    schemas = read_schemas(crops.commune_stats_job(spark, root))
+    schemas = read_schemas(crops.commune_stats(read_parcels(spark, root), read_crop_codes(spark, root)))
     facts = [s for s in schemas if "bbox" in s]
     assert facts and all("geom" not in s and "culture_d1" not in s for s in facts)
 
 
 def test_dictionary_is_broadcast(spark, root):
-    assert "BroadcastHashJoin" in plan_text(crops.crop_stats_job(spark, root))
+    assert "BroadcastHashJoin" in plan_text(crops.crop_stats(read_parcels(spark, root), read_crop_codes(spark, root)))
 
 
 def test_commune_filter_is_pushed_to_the_scan(spark, root):
