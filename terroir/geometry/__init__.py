@@ -52,10 +52,18 @@ _FUNCTIONS = {
     "terroir_in_lonlat_frame": ("InLonLatFrame", "boolean"),
     "terroir_hausdorff_distance": ("HausdorffDistance", "double"),
 }
-# The same for functions outside that class.
+# The same for functions outside that class. Those of Borders are used by ``terroir.plans.mosaic``.
 _FILE_FUNCTIONS = {
     "terroir_join_collection": ("JoinCollection", "bigint"),
     "terroir_from_geojson": ("GeoJson", "binary"),
+    "terroir_ring_vertices": ("Borders$Vertices", "array<struct<x:double,y:double,before:struct<x:double,y:double>,after:struct<x:double,y:double>>>"),
+    "terroir_arcs": ("Borders$Arcs", "array<struct<arc:binary,fewest:int>>"),
+    "terroir_arc_cells": ("Borders$Cells", "array<struct<cx:bigint,cy:bigint>>"),
+    "terroir_simplify_arc": ("Borders$SimplifyArc", "binary"),
+    "terroir_rebuild": ("Borders$Rebuild", "binary"),
+    "terroir_union": ("Outlines$Union", "binary"),
+    "terroir_innermost": ("Outlines$Innermost", "struct<x:double,y:double,distance:double>"),
+    "terroir_system_to_lonlat": ("Systems", "binary"),
     "terroir_write_file": ("Files$Write", "bigint"),
     "terroir_parquet_schema": ("Files$Schema", "string"),
     "terroir_add_geo_entry": ("Files$AddGeoEntry", "bigint"),
@@ -197,6 +205,24 @@ def in_lonlat_frame(geom, frame: tuple[float, float, float, float]) -> Column:
     return _call("terroir_in_lonlat_frame", geom, *[F.lit(float(v)) for v in frame])
 
 
+def system_to_lonlat(geom, epsg) -> Column:
+    """Every vertex from the coordinate system ``epsg`` (a number: 2154, 5490, 2972, 2975 or 4471) to lon/lat degrees.
+
+    Another number, or NULL, is an error that names it.
+    """
+    return _call("terroir_system_to_lonlat", geom, epsg)
+
+
+def union(shapes) -> Column:
+    """Union of an array of polygon shapes as one valid shape."""
+    return _call("terroir_union", shapes)
+
+
+def innermost(geom) -> Column:
+    """The point inside a shape farthest from its border: struct (x, y, distance). NULL without an area."""
+    return _call("terroir_innermost", geom)
+
+
 def from_geojson(text) -> Column:
     """WKB of a GeoJSON geometry text, with its parts, rings and vertices in their order."""
     return _call("terroir_from_geojson", text)

@@ -81,6 +81,14 @@ def parcels_lonlat_job(spark: SparkSession, root: str) -> DataFrame:
     return parcels_lonlat(read_parcels(spark, root))
 
 
+def parcels_of_all_systems(parcels: DataFrame) -> DataFrame:
+    """Parcels delivered in different coordinate systems, named by ``epsg``, in longitude and latitude.
+
+    Parts, rings and vertices stay as they are, in invalid shapes too. An unknown system is an error that names it.
+    """
+    return _features(parcels, "id_parcel").select("id_parcel", "epsg", geometry.system_to_lonlat("geom", "epsg").alias("geom_lonlat"))
+
+
 def simplified_parcels(parcels: DataFrame, tolerance: float = WEB_TOLERANCE_M) -> DataFrame:
     """Every parcel geometry simplified at ``tolerance`` metres, topology preserved."""
     return _features(parcels, "id_parcel").select("id_parcel", geometry.simplify("geom", tolerance).alias("geom_simple"))
