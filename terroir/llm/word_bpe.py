@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from terroir.llm.words import slices
 
 #: Ids of so many pieces of text, and so many tested pairs of tokens, are kept by each worker.
-KEPT = 1_000_000
+KEPT = 700_000
 #: Characters of a text that are handled at once.
 BLOCK = 1 << 20
 #: Key of a word's end among the children of a trie node.
@@ -54,7 +54,7 @@ class WordBpe:
         self.special = {token.content: i for i, token in special.items()}
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if special else None
         self.plain_case = all(self.normal(chr(c)) in (chr(c).lower(), " ") for c in range(0x300))
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}
         self.pieces: dict[str, bytes] = {}
 
     @classmethod
@@ -78,7 +78,7 @@ class WordBpe:
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether BPE leaves two tokens side by side: no merge across their border comes before those that
         built them. Of equal merges the one further left comes first."""
-        known = self.pairs.get((left, right))
+        known = self.pairs.get(left << 32 | right)
         if known is None:
             rank = self.rank
             known = not any(
@@ -86,7 +86,7 @@ class WordBpe:
                 for a, a_until in self.last_edges[left]
                 for b, b_until in self.first_edges[right]
             )
-            self.pairs[left, right] = known
+            self.pairs[left << 32 | right] = known
         return known
 
     def normal(self, text: str) -> str:
@@ -192,7 +192,7 @@ def encoded(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordBpe.shared(content.value)
         for batch in batches:
-            for part in slices(batch, limit=4 * BLOCK):
+            for part in slices(batch, limit=BLOCK):
                 ids = encoder.encode(part.column("text").to_pylist())
                 ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
