@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from terroir.llm.mixing import mixed_documents, mixture
+from terroir.llm.mixing import draws, mixed_documents, mixture, output_shards
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, size string, number int, row int"
 
@@ -65,3 +65,37 @@ def test_mixed_texts_hold_the_words_taken(spark):
         assert set(r.text.split()) <= set(whole[r.doc_id].split()) and r.n_chars == len(r.text) and r.size == "x"
     assert held == +taken
     assert mixed_documents(table.limit(0)).count() == mixture(table.limit(0)).count() == 0
+
+
+def test_shards_draw_their_sources(spark):
+    slots = [50000, 30000, 19999, 0, 1]
+    sources = spark.createDataFrame(list(enumerate(slots)), "number int, slots long")
+    drawn = {(r.shard, r.number): r.drawn for r in draws(sources, 5, 1000).collect()}
+    assert {s for s, _ in drawn} == set(range(100)) and 3 not in {n for _, n in drawn}
+    for n, share in ((0, 0.5), (1, 0.3), (2, 0.2)):
+        counts = [drawn[s, n] for s in range(100)]
+        mean, spread = 1000 * share, (1000 * share * (1 - share)) ** 0.5
+        assert abs(sum(counts) / 100 - mean) < 4 * spread / 10
+        deviation = (sum((c - mean) ** 2 for c in counts) / 100) ** 0.5
+        assert 0.7 * spread < deviation < 1.3 * spread  # as wide as independent draws are
+
+
+def test_blocks_of_the_shards_are_the_mix(spark):
+    rows, table = documents(spark)
+    whole = {}
+    for source in {s for _, _, s in rows}:
+        whole[source] = Counter(w for _, t, s in rows if s == source for w in (t or "").split())
+    shards = output_shards(table, shard_slots=100).collect()
+    assert len({(r.shard, r.place) for r in shards}) == len(shards) and len({r.shard for r in shards}) > 20
+    held = {s: Counter() for s in whole}
+    for r in shards:
+        held[r.source].update(r.text.split())
+    blocks = Counter((r.source, r.text) for r in shards if r.source != "b")
+    assert max(blocks.values()) <= 2 and sum(len(t.split()) != 64 for _, t in blocks) <= len(whole)
+    assert all(held[s][w] <= 2 * n for s in whole for w, n in whole[s].items())
+    source_of, taken = {d: s for d, _, s in rows}, Counter()
+    for r in mixture(table).collect():
+        taken[source_of[r.doc_id]] += r.taken
+        assert (r.first_shard is None) == (r.taken == 0)
+    assert {s: sum(c.values()) for s, c in held.items()} == {s: taken[s] for s in held}
+    assert output_shards(table.limit(0)).count() == 0
