@@ -11,15 +11,14 @@ import hashlib
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Turn = tuple[str, str]
-#: Stands for a turn's text while its place is looked up; a private-use character.
-PROBE = "\ue000"
+#: Private-use characters. One that the turn's role lacks stands for its text while the place is looked up.
+PROBES = range(0xE000, 0xF900)
 
 _CONTROL = r"(/?(?:INST|s|ROLE|TURN)[\]>])"
 _OPEN = r"([\[<]<?)(\\*)"
@@ -35,7 +34,6 @@ def unescape(text: str) -> str:
     return re.sub(_OPEN + r"\\" + _CONTROL, r"\1\2\3", text)
 
 
-@lru_cache(maxsize=2048)
 def instruct_turn(role: str, text: str) -> str:
     """One turn of :func:`instruct`."""
     if role == "user":
@@ -45,9 +43,26 @@ def instruct_turn(role: str, text: str) -> str:
     return f"<<ROLE>>{escape(role)}<</ROLE>>{escape(text)}<</TURN>>"
 
 
-def instruct(turns: list[Turn]) -> str:
-    """Template with instruction marks around user turns and an end mark after assistant turns."""
-    return "<s>" + "".join([instruct_turn(*turn) for turn in turns])
+class Instruct:
+    """Template with instruction marks around user turns and an end mark after assistant turns.
+
+    It remembers the text of all but the last turn. A conversation that continues these turns only
+    costs its new ones, however long it has become.
+    """
+
+    def __init__(self) -> None:
+        self.known: list[Turn] = []
+        self.text = "<s>"
+
+    def __call__(self, turns: list[Turn]) -> str:
+        if turns[: len(self.known)] != self.known:
+            self.known, self.text = [], "<s>"
+        self.text += "".join([instruct_turn(*turn) for turn in turns[len(self.known) : -1]])
+        self.known = turns[: max(len(turns) - 1, len(self.known))]
+        return self.text + "".join([instruct_turn(*turn) for turn in turns[len(self.known) :]])
+
+
+instruct = Instruct()
 
 
 def instruct_role(header: str) -> str:
@@ -68,12 +83,13 @@ def render(turns: list[Turn], template: Callable[[list[Turn]], str]) -> Formatte
     """Render growing prefixes of a conversation and locate every turn and its text."""
     before, spans, prefix = None, [], []
     for role, text in turns:
-        probe = template([*prefix, (role, PROBE)])
+        stand_in = next(c for c in map(chr, PROBES) if c not in role)
+        probe = template([*prefix, (role, stand_in)])
         prefix.append((role, text))
         whole = template(prefix)
         if before is None:
             before = probe[:0]
-        head, mark, tail = probe[len(before) :].partition(PROBE)
+        head, mark, tail = probe[len(before) :].partition(stand_in)
         end = len(whole) - len(tail)
         start = len(before) + len(head)
         continues = whole.startswith(before) and probe.startswith(before) and mark

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -58,6 +59,19 @@ class Characters:
         return mixed(h[: len(self.codes)])
 
 
+def counting(times: np.ndarray) -> np.ndarray:
+    """0 to ``n - 1`` for each n of ``times``, one after the other."""
+    return np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+
+
+def runs(key: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Where runs begin in ``place``: equal keys at most ``Q`` places apart form one run.
+
+    Ordinary text does not repeat a q-gram so soon, but rules of dashes and other short patterns do it all along.
+    """
+    return np.flatnonzero(np.concatenate([[True], (np.diff(key) != 0) | (np.diff(place) > Q)])[: len(key)])
+
+
 class Benchmark:
     """Q-gram index of benchmark texts, with each text's edit budget."""
 
@@ -75,8 +89,13 @@ class Benchmark:
         text = np.searchsorted(chars.first, start, side="right") - 1
         hashes = chars.qgrams()[start] if len(start) else np.zeros(0, np.uint64)
         order = np.argsort(hashes, kind="stable")
-        self.text, self.offset = text[order], (start - chars.first[text])[order] if len(start) else start
-        self.hashes, self.begin, self.times = np.unique(hashes[order], return_index=True, return_counts=True)
+        values, kind = np.unique(hashes[order], return_inverse=True)
+        # Runs of one q-gram in one text: its first offset, how far it reaches and how many q-grams it holds.
+        first = runs(kind * len(texts) + text[order], start[order])
+        last = np.append(first[1:], len(order))[: len(first)] - 1
+        self.text, self.offset = text[order][first], (start - chars.first[text])[order][first] if len(start) else start
+        self.reach, self.held = start[order][last] - start[order][first] + 1, last - first + 1
+        self.hashes, (self.begin, self.times) = values, np.unique(kind[first], return_index=True, return_counts=True)[1:]
         self.table = np.zeros(1 << _TABLE_BITS, dtype=bool)
         self.table[self.hashes >> np.uint64(64 - _TABLE_BITS)] = True
 
@@ -85,7 +104,8 @@ class Benchmark:
 
         An alignment within the budget stays within budget + 1 neighbouring diagonals, so it lies
         whole in one of the bands, which are twice as wide as their distance. A band can cross many
-        short documents; each counts only the q-grams that start in it.
+        short documents; each counts only the q-grams that start in it. Runs of one q-gram are counted
+        as a whole, and each q-gram of the text once for a run, not once for every place of the run.
         """
         if not len(self.hashes) or not len(chars.codes):
             return np.zeros((0, 3), np.int64)
@@ -94,42 +114,59 @@ class Benchmark:
         at = np.minimum(np.searchsorted(self.hashes, grams[place]), len(self.hashes) - 1)
         hit = self.hashes[at] == grams[place]
         place, at = place[hit], at[hit]
+        document = np.searchsorted(chars.first, place, side="right") - 1
+        order = np.argsort(at, kind="stable")
+        place, at, document = place[order], at[order], document[order]
+        first = runs(at * len(chars.first) + document, place)
+        reach = place[np.append(first[1:], len(place))[: len(first)] - 1] - place[first] + 1
+        place, at, document = place[first], at[first], document[first]
+
         times = self.times[at]
-        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        entry = np.repeat(self.begin[at], times) + nth
-        text, diagonal = self.text[entry], np.repeat(place, times) - self.offset[entry]
+        entry = np.repeat(self.begin[at], times) + counting(times)
+        document, reach, text = np.repeat(document, times), np.repeat(reach, times), self.text[entry]
         # Diagonals count over all documents of the slice; the shift keeps them positive.
-        band = (diagonal + int(self.length.max())) // self.step + 1
-        bands = int(band.max(initial=0)) + 1
-        document = np.repeat(np.searchsorted(chars.first, place, side="right") - 1, times)
-        key = (np.tile(document, 2) * bands + np.concatenate([band, band - 1])) * len(self.texts) + np.tile(text, 2)
-        key, count = np.unique(key, return_counts=True)
+        shift, step = int(self.length.max()), self.step
+        diagonal = np.repeat(place, times) - self.offset[entry] + shift
+        low, high = (diagonal - self.reach[entry] + 1) // step, (diagonal + reach - 1) // step
+        times = high - low + 2
+        band = np.repeat(low - 1, times) + counting(times)
+        pair = np.repeat(np.arange(len(times)), times)
+        ahead = diagonal[pair] - band * step
+        inside = np.minimum(self.reach[entry][pair], ahead + reach[pair]) - np.maximum(ahead - 2 * step + 1, 0)
+        bands = int(band.max(initial=0)) + 2
+        key = (document[pair] * bands + band + 1) * len(self.texts) + text[pair]
+        key, which = np.unique(key, return_inverse=True)
+        count = np.bincount(which, np.minimum(inside, self.held[entry][pair]), len(key))
         text, key = key % len(self.texts), key // len(self.texts)
         enough = count >= self.least[text]
         document, band, text = key[enough] // bands, key[enough] % bands - 1, text[enough]
-        return np.stack([document, text, band * self.step - int(self.length.max())], axis=1)
-
-    def align(self, chars: Characters, document: int, text: int, start: int) -> tuple[int, int, int]:
-        """Fewest edits that turn the text into a stretch of the document within the band.
-
-        Returns the edits and the stretch (from, to). Row i of the table holds the costs of the first i
-        characters against stretches that end on each diagonal of the band.
+        return np.stack([document, text, band * step - shift], axis=1)
+
+    def stretch(self, chars: Characters, document: int, text: int, start: int) -> tuple[np.ndarray, int, int]:
+        """What an alignment in the band sees: the document's characters from ``start`` on (-1 outside of it), and
+        where the document begins and ends, counted from ``start``."""
+        low, high = int(chars.first[document]), int(chars.first[document + 1])
+        codes = np.full(len(self.texts[text]) + 2 * self.step + 1, -1, dtype=np.int64)
+        a, b = max(start, low), min(start + len(codes), high)
+        codes[a - start : max(b, a) - start] = chars.codes[a : max(b, a)]
+        return codes, max(low - start, 0), min(high - start, len(codes))
+
+    def align(self, text: int, codes: np.ndarray, low: int, high: int) -> tuple[int, int, int]:
+        """Fewest edits that turn the text into a part of a :meth:`stretch`.
+
+        Returns the edits and the part (from, to). Row i of the table holds the costs of the first i
+        characters against parts that end on each diagonal of the band.
         """
-        pattern, low, high = self.texts[text], int(chars.first[document]), int(chars.first[document + 1])
-        width, far = 2 * self.step + 1, 1 << 20
-        document_codes = np.zeros(len(pattern) + width, dtype=np.int64) - 1
-        a, b = max(start, low), min(start + len(document_codes), high)
-        document_codes[a - start : max(b, a) - start] = chars.codes[a : max(b, a)]
-        exact = np.lib.stride_tricks.sliding_window_view(document_codes[: len(pattern) + width - 1], len(pattern))
+        pattern, width, far = self.texts[text], 2 * self.step + 1, 1 << 20
+        exact = np.lib.stride_tricks.sliding_window_view(codes[: len(pattern) + width - 1], len(pattern))
         whole = np.flatnonzero((exact == pattern).all(axis=1))
         if len(whole):
-            return 0, start + int(whole[0]), start + int(whole[0]) + len(pattern)
+            return 0, int(whole[0]), int(whole[0]) + len(pattern)
         lanes = np.arange(width)
-        ends = start + lanes
-        cost = np.where((ends >= low) & (ends <= high), 0, far)
-        begin = ends.copy()
+        cost = np.where((lanes >= low) & (lanes <= high), 0, far)
+        begin = lanes.copy()
         for i, code in enumerate(pattern):
-            same = document_codes[i : i + width]
+            same = codes[i : i + width]
             diagonal = cost + np.where(same == code, 0, np.where(same < 0, far, 1))
             skip, skip_begin = np.append(cost[1:] + 1, far), np.append(begin[1:], 0)
             best, begin = np.minimum(diagonal, skip), np.where(skip < diagonal, skip_begin, begin)
@@ -138,16 +175,24 @@ class Benchmark:
             source = np.minimum.accumulate(level) % width
             cost, begin = best[source] + lanes - source, begin[source]
         end = int(np.argmin(cost))
-        return int(cost[end]), int(begin[end]), min(start + end + len(pattern), high)
+        return int(cost[end]), int(begin[end]), min(end + len(pattern), high)
 
     def matches(self, texts: pa.Array) -> list[tuple[int, object, int, int, int]]:
-        """``(document, item id, edits, from, to)`` of every text found, once for each document."""
-        chars, best = Characters.of(texts), {}
+        """``(document, item id, edits, from, to)`` of every text found, once for each document.
+
+        Bands that see the same characters, as inside a long rule, are aligned once.
+        """
+        chars, best, aligned = Characters.of(texts), {}, {}
         for document, text, start in self.regions(chars).tolist():
             if best.get((document, text), (1,))[0] == 0:
                 continue
-            found = self.align(chars, document, text, start)
-            if found[0] <= self.budget[text]:
+            codes, low, high = self.stretch(chars, document, text, start)
+            seen = text, low, high, hashlib.sha256(codes).digest()
+            if seen not in aligned:
+                aligned[seen] = self.align(text, codes, low, high)
+            edits, a, b = aligned[seen]
+            if edits <= self.budget[text]:
+                found = edits, start + a, start + b
                 best[document, text] = min(found, best.get((document, text), found))
         return [
             (d, self.ids[t], edits, int(chars.place[a]), int(chars.place[b - 1]) + 1)

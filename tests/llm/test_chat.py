@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -23,6 +24,15 @@ def test_turns_are_read_back(turns):
         assert not any(mark in found.text[b:c] for mark in ("[INST]", "[/INST]", "</s>", "<s>"))
 
 
+def test_thousands_of_turns():
+    turns = [(("user", "assistant", "\ue000")[i % 3], f"made-up turn {i}") for i in range(20_000)]
+    began = time.monotonic()
+    found = chat.render(turns, chat.instruct)
+    assert time.monotonic() - began < 60
+    assert [(chat.instruct_role(found.text[a:b]), found.text[b:c]) for a, b, c, _ in found.spans] == turns
+    assert chat.instruct(turns[:2]) == "<s>[INST] made-up turn 0 [/INST] made-up turn 1</s>" == chat.instruct(turns[:2])
+
+
 def test_templates_that_rewrite_history_are_detected():
     turns = [("user", "hi"), ("assistant", "there"), ("user", "again")]
     only_last = lambda t: "".join(f"<{r}>{x if i == len(t) - 1 else '...'}" for i, (r, x) in enumerate(t))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -74,3 +75,14 @@ def test_long_items_do_not_hide_short_documents():
         texts.append(letters(before) + item + letters(size - len(item) - before) if i % 3 else letters(size))
     found = contamination.Benchmark([0, 1, 2], items).matches(pa.array(texts))
     assert {(d, t) for d, t, *_ in found} == {(d, t) for d, text in enumerate(texts) for t, item in enumerate(items) if item in text}
+
+
+def test_long_rules_are_counted_as_a_whole():
+    rng = random.Random(8)
+    words = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(n))
+    items = [words(10) + "-" * 200 + words(5), words(3) + "=-" * 150 + words(2), "*" * 120, words(20)]
+    texts = ["-" * 500_000, "=-" * 250_000, "-" * 3000 + items[0] + "-" * 3000, words(9) + "=-" * 700 + items[1][3:], "*" * 119, "*" * 100_000, words(50) + items[3]]
+    began = time.monotonic()
+    found = contamination.Benchmark([0, 1, 2, 3], items).matches(pa.array(texts))
+    assert time.monotonic() - began < 20
+    assert {(d, t): e for d, t, e, *_ in found} == {(2, 0): 0, (3, 1): 3, (4, 2): 1, (5, 2): 0, (6, 3): 0}
