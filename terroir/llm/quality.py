@@ -18,6 +18,10 @@ BUCKET_BITS = 16
 TARGET_ROWS = 20_000
 #: Neutral n-grams added to every text, so that one or two words are too little evidence to reject it for a small difference.
 NEUTRAL = 6
+#: How strongly a text's mean log ratio weighs in the sampling, and how often a text as likely under both models is
+#: drawn on average. Noise of the draws spans about 0.1 in the ratio.
+SHARPNESS = 12.0
+DRAWS = 150.0
 #: Kinds of characters in a word: lower case, upper case, digits, sentence marks, other marks, non-ASCII.
 _KINDS = np.zeros(256, dtype=np.uint8)
 _KINDS[33:127] = 16
@@ -133,11 +137,23 @@ def kth_largest(keys: DataFrame, column: str, k: int, bins: int = 1024) -> float
     return high
 
 
+def sampled(scored: DataFrame, sharpness: float = SHARPNESS, draws: float = DRAWS) -> DataFrame:
+    """Draw documents in proportion to their importance: the rows of ``scored`` with the k largest keys.
+
+    Keys of :func:`importance` put documents in the order in which drawing with replacement meets them
+    first. Drawing goes on until a document with ratio zero has come up ``draws`` times on average; k is the number of
+    different documents that this is expected to reach.
+    """
+    missed = F.exp(-draws * F.exp(sharpness * F.col("log_ratio")))
+    k = round(scored.agg(F.sum(1 - missed)).first()[0] or 0)
+    return scored.where(F.col("key") >= kth_largest(scored, "key", k)) if k else scored.where("false")
+
+
 def resample(
     documents: DataFrame,
     labels: DataFrame,
-    margin: float = -0.15,
-    sharpness: float = 100.0,
+    sharpness: float = SHARPNESS,
+    draws: float = DRAWS,
     target_rows: int = TARGET_ROWS,
     seed: int = 7,
 ) -> DataFrame:
@@ -146,8 +162,8 @@ def resample(
     Two hashed n-gram models are counted: one over all documents, one over the target, which is
     the documents labelled ``quality = 1`` (at most ``target_rows`` of them, chosen by a hash of
     their id). A document's importance is the mean log ratio of the two over its n-grams. Gumbel
-    top-k then samples as many documents as have a ratio above ``margin``, so unlike documents
-    go and the noise only blurs the border.
+    top-k then samples by importance (:func:`sampled`). With the given settings texts like the target are
+    practically always drawn, unlike ones hardly ever, and those in between by chance.
 
     Texts that are null or have no words are never kept. Repeated rows get equal keys and are
     kept or dropped together. Without target documents or without documents the result is empty.
@@ -157,10 +173,7 @@ def resample(
     marked = documents.select("doc_id", "text").join(F.broadcast(target), "doc_id", "left")
     counts = ngram_counts(marked.select("text", F.coalesce("target", F.lit(False)).alias("target")))
     scored = stored(importance(documents, log_ratios(counts), sharpness, seed), "importance").where("ngrams > 0")
-    k = scored.where(F.col("log_ratio") > margin).count() if counts[1].any() else 0
-    if not k:
-        return scored.where("false").select("doc_id", "log_ratio", "key")
-    return scored.where(F.col("key") >= kth_largest(scored, "key", k)).select("doc_id", "log_ratio", "key")
+    return sampled(scored if counts[1].any() else scored.where("false"), sharpness, draws).select("doc_id", "log_ratio", "key")
 
 
 def resample_job(spark: SparkSession, root: str) -> DataFrame:

@@ -44,6 +44,26 @@ def test_one_word_is_little_evidence(spark):
     assert slight[1] > -0.15 > slight[2] and max(strong.values()) < -0.15
 
 
+def test_sampling_matches_drawing_one_by_one(spark):
+    """Kept shares of seven levels of importance, against drawing with replacement until as many texts are met."""
+    levels, each, sharpness = np.linspace(-0.9, 0.1, 7), 1500, 6.0
+    ratio = np.repeat(levels, each)
+    shares = []
+    for seed in range(4):
+        keys = sharpness * ratio + quality.gumbel(np.arange(len(ratio)), seed)
+        table = spark.createDataFrame(list(zip(range(len(ratio)), ratio.tolist(), keys.tolist())), "doc_id long, log_ratio double, key double")
+        kept = np.array([r.doc_id for r in quality.sampled(table, sharpness, 20.0).collect()])
+        shares.append(np.bincount(kept // each, minlength=len(levels)) / each)
+    rng, weight, met = np.random.default_rng(1), np.exp(sharpness * ratio), []
+    for _ in range(4):
+        drawn = rng.choice(len(ratio), 2_000_000, p=weight / weight.sum())
+        first = np.sort(np.unique(drawn, return_index=True)[1])[: len(kept)]
+        assert len(first) == len(kept)
+        met.append(np.bincount(drawn[first] // each, minlength=len(levels)) / each)
+    shares, met = np.mean(shares, axis=0), np.mean(met, axis=0)
+    assert np.abs(shares - met).max() < 0.03 and shares[0] < 0.2 and 0.3 < shares[2] < 0.8 and shares[-1] > 0.99
+
+
 def test_kth_largest_is_exact(spark):
     values = [float(x) for x in np.random.default_rng(1).normal(size=500)] + [0.5] * 40 + [-1e9, 1e9]
     table = spark.createDataFrame([(v,) for v in values], "v double")
