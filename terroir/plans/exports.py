@@ -32,9 +32,8 @@ from terroir.session import checkpoint_dir, fresh_dir
 from terroir.sinks import (
     feature_text,
     join_fragments,
-    new_run_id,
-    publish_run,
-    run_dir,
+    new_run,
+    staging_folder,
     write_fragments,
     write_json_array,
     write_json_object,
@@ -191,11 +190,6 @@ def export_by_commune(
     geometry.register(spark)
     communes = written_communes(features)
 
-    run_id = new_run_id()
-    folder = run_dir(out_dir, run_id)
-    staging = f"{folder}._staging"
-    fs = FileSystem(spark, out_dir)
-
     present = spread_for_cpu(features.where(F.col("geom").isNotNull()), key)
     text = feature_text(F.struct(*properties), geometry.web_geojson("geom", tolerance, grid))
     named = F.col("nom_officiel").isNotNull()
@@ -203,20 +197,17 @@ def export_by_commune(
         F.when(named, F.md5("nom_officiel")).otherwise(UNNAMED).alias("file"),
         F.when(named, text).otherwise(F.to_json(F.struct(key))).alias("feature"),
     )
-    write_fragments(rows, staging, "file")
-    fs.mkdirs(folder)
-    found = {path: communes.get(path.rpartition("file=")[2]) for path in fs.glob(f"{staging}/file=*")}
-    counts = join_fragments(spark, {path: f"{folder}/{c[1]}.geojson" for path, c in found.items() if c})
-    manifest = spark.createDataFrame([(*found[path], n) for path, n in counts.items()], "commune string, slug string, n_features bigint")
-
-    _quarantine(spark, f"{staging}/file={UNNAMED}", features.schema[key], folder)
-    fs.delete_own(staging)
-    if manifest_format == "index":
-        write_index(manifest, f"{folder}/index.json")
-    else:
-        write_slug_list(manifest, f"{folder}/index.json")
-        write_index(manifest, f"{folder}/names.json")
-    publish_run(spark, out_dir, run_id)
+    with new_run(spark, out_dir) as (folder, staging):
+        write_fragments(rows, staging, "file")
+        found = {path: communes.get(path.rpartition("file=")[2]) for path in FileSystem(spark, out_dir).glob(f"{staging}/file=*")}
+        counts = join_fragments(spark, {path: f"{folder}/{c[1]}.geojson" for path, c in found.items() if c})
+        manifest = spark.createDataFrame([(*found[path], n) for path, n in counts.items()], "commune string, slug string, n_features bigint")
+        _quarantine(spark, f"{staging}/file={UNNAMED}", features.schema[key], folder)
+        if manifest_format == "index":
+            write_index(manifest, f"{folder}/index.json")
+        else:
+            write_slug_list(manifest, f"{folder}/index.json")
+            write_index(manifest, f"{folder}/names.json")
     return manifest
 
 
@@ -255,21 +246,17 @@ def export_all_parcels(parcels: DataFrame, path: str, parts: int | None = None)
     props = F.struct(F.col("code_cultu").alias("k"), hectares_3(F.col("area")).alias("s"))
     text = feature_text(props, geometry.web_geojson("geom", WEB_TOLERANCE_M, WEB_GRID_DEG)).alias("feature")
     features = spread_for_cpu(parcels.where(F.col("geom").isNotNull()), "id_parcel")
-    run_id = new_run_id()
     if parts is None:
-        staging = f"{path}.{run_id}._staging"
-        write_fragments(features.select(text), staging)
-        counts = join_fragments(spark, {staging: path})
+        with staging_folder(spark, path) as staging:
+            write_fragments(features.select(text), staging)
+            counts = join_fragments(spark, {staging: f"{staging}/_whole"})
+            FileSystem(spark, path).replace(f"{staging}/_whole", path)
     else:
-        folder = run_dir(path, run_id)
-        staging = f"{folder}._staging"
         part = F.format_string("part-%05d", F.pmod(F.xxhash64("id_parcel"), F.lit(parts))).alias("part")
-        write_fragments(features.select(part, text), staging, "part")
-        FileSystem(spark, path).mkdirs(folder)
         names = [f"part-{n:05d}" for n in range(parts)]
-        counts = join_fragments(spark, {f"{staging}/part={name}": f"{folder}/{name}.geojson" for name in names})
-        publish_run(spark, path, run_id)
-    FileSystem(spark, path).delete_own(staging)
+        with new_run(spark, path) as (folder, staging):
+            write_fragments(features.select(part, text), staging, "part")
+            counts = join_fragments(spark, {f"{staging}/part={name}": f"{folder}/{name}.geojson" for name in names})
     n = sum(counts.values())
     return spark.createDataFrame([(int(n),)], "n_features bigint")
 
@@ -343,26 +330,23 @@ def publish_statistics(spark: SparkSession, root: str, out_dir: str) -> dict[str
     """
     parcels, dico = read_parcels(spark, root), read_crop_codes(spark, root)
     cover = read_cover(spark, root)
-    run_id = new_run_id()
-    out = run_dir(out_dir, run_id)
-    FileSystem(spark, out).mkdirs(out)
-    written = {
-        "dico-culture": write_json_array(
-            crop_dictionary(dico), f"{out}/dico-culture.json",
-            [F.col("num_chapitre").asc_nulls_last(), F.col("code_culture").asc_nulls_last()],
-        ),
-        "stats-culture": write_json_array(
-            crop_stats(parcels, dico), f"{out}/stats-culture.json", [F.col("surface_ha").desc_nulls_last()]
-        ),
-        "stats-commune": write_json_array(
-            commune_stats(parcels, dico), f"{out}/stats-commune.json", [F.col("commune").asc_nulls_last()]
-        ),
-        "stats-cs": write_json_array(cover_stats(cover), f"{out}/stats-cs.json", [F.col("surface_ha").desc_nulls_last()]),
-        "stats-commune-ocs": write_json_array(
-            commune_cover_stats(cover), f"{out}/stats-commune-ocs.json", [F.col("commune").asc_nulls_last()]
-        ),
-    }
-    publish_run(spark, out_dir, run_id)
+    with new_run(spark, out_dir) as (out, _):
+        written = {
+            "dico-culture": write_json_array(
+                crop_dictionary(dico), f"{out}/dico-culture.json",
+                [F.col("num_chapitre").asc_nulls_last(), F.col("code_culture").asc_nulls_last()],
+            ),
+            "stats-culture": write_json_array(
+                crop_stats(parcels, dico), f"{out}/stats-culture.json", [F.col("surface_ha").desc_nulls_last()]
+            ),
+            "stats-commune": write_json_array(
+                commune_stats(parcels, dico), f"{out}/stats-commune.json", [F.col("commune").asc_nulls_last()]
+            ),
+            "stats-cs": write_json_array(cover_stats(cover), f"{out}/stats-cs.json", [F.col("surface_ha").desc_nulls_last()]),
+            "stats-commune-ocs": write_json_array(
+                commune_cover_stats(cover), f"{out}/stats-commune-ocs.json", [F.col("commune").asc_nulls_last()]
+            ),
+        }
     return written
 
 

@@ -1,12 +1,11 @@
 """Writers: JSON arrays of result tables and GeoJSON FeatureCollections."""
 
+from terroir.sinks.files import staging_folder
 from terroir.sinks.geojson import (
     current_run_dir,
     feature_text,
     join_fragments,
-    new_run_id,
-    publish_run,
-    run_dir,
+    new_run,
     write_fragments,
 )
 from terroir.sinks.json_array import write_json_array, write_json_object
@@ -15,9 +14,8 @@ __all__ = [
     "current_run_dir",
     "feature_text",
     "join_fragments",
-    "new_run_id",
-    "publish_run",
-    "run_dir",
+    "new_run",
+    "staging_folder",
     "write_fragments",
     "write_json_array",
     "write_json_object",

@@ -6,6 +6,10 @@ and write small metadata files, so they work on any storage Spark can write to.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -65,8 +69,18 @@ class FileSystem:
             stream.close()
 
     def delete_own(self, path: str) -> None:
-        """Deletes a staging folder this process created in the same run."""
+        """Deletes a file or folder that this process or its tasks created in the same run."""
         self._fs.delete(self._path(path), True)
 
     def qualify(self, path: str) -> str:
         return str(self._fs.makeQualified(self._path(path)))
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new name next to ``path`` for unfinished files, which are deleted at the end, come what may."""
+    staging = f"{path.rstrip('/')}.{uuid.uuid4().hex[:12]}._staging"
+    try:
+        yield staging
+    finally:
+        FileSystem(spark, path).delete_own(staging)

@@ -11,19 +11,22 @@ Exports are versioned so a failed or stopped run never damages earlier output::
     <out>/CURRENT                            the run id readers should use
 
 The ``CURRENT`` pointer is replaced in one step once every file of a run is in
-place; earlier runs are left for the operator to prune.
+place; earlier runs are left for the operator to prune. A run that fails is taken
+back whole (see :func:`new_run`).
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terroir import geometry
-from terroir.sinks.files import FileSystem
+from terroir.sinks.files import FileSystem, staging_folder
 from terroir.sinks.json_array import JSON_OPTIONS
 
 POINTER = "CURRENT"
@@ -78,7 +81,32 @@ def publish_run(spark, out_dir: str, run_id: str) -> None:
     fs = FileSystem(spark, out_dir)
     tmp = f"{out_dir.rstrip('/')}/.{POINTER}.{run_id}"
     fs.write_text(tmp, run_id)
-    fs.replace(tmp, f"{out_dir.rstrip('/')}/{POINTER}")
+    try:
+        fs.replace(tmp, f"{out_dir.rstrip('/')}/{POINTER}")
+    except BaseException:
+        fs.delete_own(tmp)
+        raise
+
+
+@contextmanager
+def new_run(spark: SparkSession, out_dir: str) -> Iterator[tuple[str, str]]:
+    """An export as one transaction: gives the new run's folder and a staging folder.
+
+    At the end of the block the run is published, without what failed attempts of tasks left in it. If the
+    block or publishing fails, all files of the run are deleted and the earlier run stays the published one.
+    """
+    run_id = new_run_id()
+    folder, fs = run_dir(out_dir, run_id), FileSystem(spark, out_dir)
+    with staging_folder(spark, folder) as staging:
+        try:
+            fs.mkdirs(folder)
+            yield folder, staging
+            for unfinished in fs.glob(f"{folder}/*.partial"):
+                fs.delete_own(unfinished)
+            publish_run(spark, out_dir, run_id)
+        except BaseException:
+            fs.delete_own(folder)
+            raise
 
 
 def current_run_dir(spark, out_dir: str) -> str | None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from terroir import geometry
 from terroir.sinks.files import FileSystem
-from terroir.sinks.geojson import new_run_id, publish_run, run_dir
+from terroir.sinks.geojson import new_run
 
 # The definition of EPSG:2154 as PROJJSON, as the format asks for.
 _DEGREE = "degree"
@@ -90,21 +90,16 @@ def write_geoparquet(features: DataFrame, out_dir: str, geom: str = "geom", bbox
     """
     spark = features.sparkSession
     geometry.register(spark)
-    run_id = new_run_id()
-    folder, staging = run_dir(out_dir, run_id), f"{run_dir(out_dir, run_id)}._staging"
     key = curve_key((F.col(f"{bbox}.xmin") + F.col(f"{bbox}.xmax")) / 2, (F.col(f"{bbox}.ymin") + F.col(f"{bbox}.ymax")) / 2)
     ordered = features.withColumn("_curve", key).repartitionByRange("_curve").sortWithinPartitions("_curve").drop("_curve")
     writer = ordered.write.option("compression", "zstd")
     if row_group_bytes:
         # Row groups are only closed when their size has been looked at.
         writer = writer.option("parquet.block.size", row_group_bytes).option("parquet.page.size.row.check.min", 10).option("parquet.block.size.row.check.min", 10).option("parquet.block.size.row.check.max", 100)
-    writer.parquet(staging)
-    fs = FileSystem(spark, out_dir)
-    fs.mkdirs(folder)
-    files = [(path, f"{folder}/{path.rpartition('/')[2]}") for path in fs.glob(f"{staging}/part-*")]
-    if files:
-        tasks = spark.createDataFrame(files, "source string, target string").repartition(min(len(files), 4 * spark.sparkContext.defaultParallelism), "source")
-        tasks.select(F.sum(geometry.add_geo_entry("source", "target", F.lit(geo_entry(geom, bbox))))).collect()
-    fs.delete_own(staging)
-    publish_run(spark, out_dir, run_id)
+    with new_run(spark, out_dir) as (folder, staging):
+        writer.parquet(staging)
+        files = [(path, f"{folder}/{path.rpartition('/')[2]}") for path in FileSystem(spark, out_dir).glob(f"{staging}/part-*")]
+        if files:
+            tasks = spark.createDataFrame(files, "source string, target string").repartition(min(len(files), 4 * spark.sparkContext.defaultParallelism), "source")
+            tasks.select(F.sum(geometry.add_geo_entry("source", "target", F.lit(geo_entry(geom, bbox))))).collect()
     return folder

@@ -8,12 +8,10 @@ published result tables (statistics per category or per commune), not fact table
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terroir.sinks.files import FileSystem
+from terroir.sinks.files import FileSystem, staging_folder
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
@@ -41,13 +39,12 @@ def write_lines_file(lines: DataFrame, path: str) -> str:
     fs = FileSystem(spark, path)
     if fs.exists(path):
         raise FileExistsError(path)
-    staging = f"{path}._staging-{uuid.uuid4().hex[:12]}"
-    lines.write.option("compression", "none").text(staging)
-    parts = fs.glob(f"{staging}/part-*")
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-    fs.rename(parts[0], path)
-    fs.delete_own(staging)
+    with staging_folder(spark, path) as staging:
+        lines.write.option("compression", "none").text(staging)
+        parts = fs.glob(f"{staging}/part-*")
+        if len(parts) != 1:
+            raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
+        fs.rename(parts[0], path)
     return path
 
 
