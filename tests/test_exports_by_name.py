@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from terroir.plans import cover, exports
 from terroir.sinks.geojson import current_run_dir, join_fragments, write_fragments
+from terroir.sources.json_files import read_feature_collections
 from terroir.sources.tables import PARCEL_SCHEMA, read_cover, read_crop_codes, read_parcels
 from terroir.streaming.stats import crop_stats_snapshot, start_crop_stats_stream
 
@@ -37,6 +38,27 @@ def test_parts_hold_every_parcel_on_the_grid(spark, scratch):
     assert numbers and all(len(n.split(".")[1]) <= 5 for n in numbers)
 
 
+def test_no_task_reads_a_whole_large_file(spark, scratch):
+    parcels = read_parcels(spark, ROOT)
+    exports.export_all_parcels(parcels, f"{scratch}/parts", 1)
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "10000")
+    try:
+        features = read_feature_collections(spark, f"{current_run_dir(spark, f'{scratch}/parts')}/*.geojson", exports.FEATURE_PROPERTIES, one_to_a_line=True)
+        assert features.rdd.getNumPartitions() > 1 and features.count() == parcels.where("geom is not null").count()
+    finally:
+        spark.conf.set(size, before)
+    whole = read_feature_collections(spark, f"{current_run_dir(spark, f'{scratch}/parts')}/*.geojson", exports.FEATURE_PROPERTIES)
+    assert features.exceptAll(whole).isEmpty() and whole.exceptAll(features).isEmpty()
+
+
+def test_larger_exports_have_more_parts(spark):
+    parcels = read_parcels(spark, ROOT)
+    assert exports.parts_for(parcels) == exports.parts_for(parcels.limit(0)) == 16
+    assert exports.parts_for(parcels, 500) > exports.parts_for(parcels, 1000) > 16
+
+
 def test_composition_adds_up(spark):
     table = read_cover(spark, ROOT)
     rows = cover.commune_cover_composition_job(spark, ROOT).collect()
