@@ -56,11 +56,10 @@ _FUNCTIONS = {
 _FILE_FUNCTIONS = {
     "terroir_join_collection": ("JoinCollection", "bigint"),
     "terroir_from_geojson": ("GeoJson", "binary"),
-    "terroir_ring_vertices": ("Borders$Vertices", "array<struct<x:double,y:double,before:struct<x:double,y:double>,after:struct<x:double,y:double>>>"),
-    "terroir_arcs": ("Borders$Arcs", "array<struct<arc:binary,fewest:int>>"),
-    "terroir_arc_cells": ("Borders$Cells", "array<struct<cx:bigint,cy:bigint>>"),
-    "terroir_simplify_arc": ("Borders$SimplifyArc", "binary"),
-    "terroir_rebuild": ("Borders$Rebuild", "binary"),
+    "terroir_ring_pieces": ("Borders$Pieces", "array<struct<column:bigint,row:bigint,told:int,piece:binary>>"),
+    "terroir_surroundings": ("Borders$Surroundings", "array<struct<shape:binary,junctions:binary,near:binary,simple:binary>>"),
+    "terroir_arcs": ("Borders$Arcs", "array<struct<edge:binary,fewest:int>>"),
+    "terroir_simplify_shape": ("Borders$SimplifyShape", "binary"),
     "terroir_union": ("Outlines$Union", "binary"),
     "terroir_innermost": ("Outlines$Innermost", "struct<x:double,y:double,distance:double>"),
     "terroir_system_to_lonlat": ("Systems", "binary"),

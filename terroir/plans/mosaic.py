@@ -1,7 +1,7 @@
 """Simplify a mosaic of polygons so that neighbours keep their common borders, without gaps or overlaps.
 
 Simplifying each polygon by itself lets the two copies of a border drift apart. Here borders are cut into arcs at
-junctions, where more than two polygons or an open side meet; each arc is simplified once for both sides.
+junctions, where more than two polygons or an open side meet; each arc is simplified alike on both sides.
 """
 
 from __future__ import annotations
@@ -10,20 +10,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terroir import geometry
-from terroir.operators import spread_for_cpu
 from terroir.session import fresh_dir
 from terroir.sources import read_cover
 
 TOLERANCE_M = 10.0
-#: Side of the squares in which vertices near an arc are looked up.
-CELL_M = 100.0
+#: Side of the squares in which shapes learn of the vertices around them.
+SQUARE_M = 2000.0
+#: How far a square sees beyond its sides. Shapes of nearly twice that width are known whole in one square.
+MARGIN_M = 400.0
 
 
-def _kept(table: DataFrame, name: str) -> DataFrame:
-    """A table that is used more than once, written to shared storage."""
-    path = fresh_dir(table.sparkSession, name)
-    table.write.parquet(path)
-    return table.sparkSession.read.parquet(path)
+def surroundings(shapes: DataFrame, tolerance: float) -> DataFrame:
+    """What each ``shape`` with ``geom`` must know of those around it, in one or more rows, written to shared storage.
+
+    ``simple`` is the finished result of a small shape without junctions. Otherwise ``junctions`` are those on its rings and
+    ``near`` the vertices of others close to them, 16 bytes each.
+    """
+    # A dropped vertex and the line left behind lie on either side of the old border, each within the tolerance.
+    side, margin, reach = F.lit(SQUARE_M), F.lit(MARGIN_M + 2 * tolerance), F.lit(2 * tolerance)
+    pieces = shapes.select("shape", F.inline(F.call_function("terroir_ring_pieces", "geom", side, margin, reach))).repartition("column", "row")
+    squares = pieces.groupBy("column", "row").agg(F.collect_set(F.struct("shape", "told", "piece")).alias("pieces"))
+    settled = F.call_function("terroir_surroundings", "pieces", F.struct("column", "row"), side, margin, F.lit(tolerance))
+    path = fresh_dir(shapes.sparkSession, "surroundings")
+    squares.select(F.inline(settled)).write.parquet(path)
+    return shapes.sparkSession.read.parquet(path)
 
 
 def simplified_mosaic(features: DataFrame, key: str, tolerance: float = TOLERANCE_M) -> DataFrame:
@@ -33,26 +43,22 @@ def simplified_mosaic(features: DataFrame, key: str, tolerance: float = TOLERANC
     metres of what it was. A vertex is kept in all rings that hold it or in none; junctions, whose neighbours differ between rings,
     are kept. Valid shapes stay valid, and shapes without a common area get none. Empty shapes stay empty.
 
-    Nothing is collected by zone: vertices meet by their place, and an arc only sees the vertices around it.
+    Shapes only meet in squares of fixed size, each with the part of its rings that lies there. A small shape without
+    junctions is simplified there. Others learn of the junctions on their rings and the vertices close to them.
     """
     spark = features.sparkSession
     geometry.register(spark)
-    named = spread_for_cpu(features.where("geom is not null").select(key, F.sha2("geom", 256).alias("shape"), "geom"), key)
-    shapes = _kept(named.dropDuplicates(["shape"]).select("shape", "geom"), "shapes")
-    vertices = _kept(shapes.select("shape", F.inline(F.expr("terroir_ring_vertices(geom)"))), "vertices")
-    sides = F.struct("before", "after")
-    places = _kept(vertices.groupBy("x", "y").agg((F.min(sides) != F.max(sides)).alias("junction")), "places")
-    at_junctions = vertices.join(places.where("junction"), ["x", "y"]).groupBy("shape").agg(F.collect_set(F.struct("x", "y")).alias("junctions"))
-    cut = _kept(shapes.join(at_junctions, "shape", "left"), "shapes")
-    arcs = _kept(cut.select("shape", F.inline(F.expr("terroir_arcs(geom, junctions)"))), "arcs")
-    different = arcs.groupBy("arc").agg(F.max("fewest").alias("fewest"))
-    cells = different.select("arc", F.inline(F.call_function("terroir_arc_cells", "arc", F.lit(CELL_M), F.lit(tolerance))))
-    grid = places.select(F.floor(F.col("x") / CELL_M).alias("cx"), F.floor(F.col("y") / CELL_M).alias("cy"), F.struct("x", "y").alias("place"))
-    around = cells.join(grid, ["cx", "cy"]).groupBy("arc").agg(F.collect_list("place").alias("near"))
-    simple = different.join(around, "arc", "left").select("arc", F.call_function("terroir_simplify_arc", "arc", "near", F.lit(tolerance), "fewest").alias("simple"))
-    lines = arcs.select("shape", "arc").distinct().join(_kept(simple, "arcs"), "arc").groupBy("shape").agg(F.collect_list(F.struct("arc", "simple")).alias("lines"))
-    rebuilt = cut.join(lines, "shape", "left").select("shape", F.expr("terroir_rebuild(geom, junctions, lines)").alias("geom_simple"))
-    return named.select(key, "shape").join(rebuilt, "shape").select(key, "geom_simple")
+    named = features.where("geom is not null").select(key, "geom", F.unhex(F.substring(F.sha2("geom", 256), 1, 32)).alias("shape"))
+    around = surroundings(named, tolerance)
+
+    cornered = around.where("junctions is not null").groupBy("shape").agg(F.collect_list("junctions").alias("junctions"))
+    arcs = named.select("shape", "geom").join(cornered, "shape").select("shape", F.inline(F.call_function("terroir_arcs", "geom", "junctions")))
+    shared = arcs.groupBy("edge").agg(F.max("fewest").alias("most"), F.min("fewest").alias("least"), F.collect_set(F.struct("shape", "fewest")).alias("sides"))
+    raised = shared.where("most > least").select("edge", "most", F.inline("sides")).where("fewest < most").select("shape", F.struct("edge", "most").alias("raised"))
+
+    known = around.unionByName(raised, allowMissingColumns=True).groupBy("shape").agg(*[F.collect_list(c).alias(c) for c in ("junctions", "near", "raised")], F.max("simple").alias("simple"))
+    arcwise = F.call_function("terroir_simplify_shape", "geom", "junctions", "near", "raised", F.lit(tolerance))
+    return named.join(known, "shape", "left").select(key, F.coalesce("simple", arcwise).alias("geom_simple"))
 
 
 def simplified_cover_mosaic_job(spark: SparkSession, root: str) -> DataFrame:
