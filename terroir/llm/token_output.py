@@ -28,6 +28,8 @@ from terroir.llm.words import slices
 from terroir.session import fresh_dir
 
 BLOCK_TOKENS = 1 << 20
+#: A space beside another white character. It begins with a plain character, which is searched for fast.
+BESIDE_WHITE = re.compile(r" (?:\s|(?<=\s ))")
 #: Ids of so many different words are kept by each worker.
 KEPT_WORDS = 1_000_000
 
@@ -53,6 +55,7 @@ class WordEncoder:
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.spaced = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
         self.words: dict[str, bytes] = {}
+        self.beginnings: dict[str, bytes] = {}
 
     @classmethod
     def shared(cls, content: str) -> WordEncoder:
@@ -61,12 +64,23 @@ class WordEncoder:
         cls._kept[content] = encoder
         if len(encoder.words) >= KEPT_WORDS:
             encoder.words.clear()
+        if len(encoder.beginnings) >= KEPT_WORDS:
+            encoder.beginnings.clear()
         return encoder
 
     def plain(self, text: str) -> bytes:
         """Ids of a text, encoded as a whole."""
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
+    def beginning(self, piece: str) -> bytes:
+        """Ids of the first piece of a text. Short ones are kept."""
+        ids = self.beginnings.get(piece)
+        if ids is None:
+            ids = self.plain(piece)
+            if len(piece) <= 64 and len(self.beginnings) < KEPT_WORDS:
+                self.beginnings[piece] = ids
+        return ids
+
     def learn(self, words: list[str]) -> dict[str, bytes]:
         """Ids of words that follow a space."""
         found = {}
@@ -88,18 +102,20 @@ class WordEncoder:
         pieces = []
         for text in texts:
             text = text or ""
-            if re.search(r" \s|\s ", text) or text[:1].isspace() or text[-1:].isspace():
+            if BESIDE_WHITE.search(text) or text[:1].isspace() or text[-1:].isspace():
                 pieces.append(re.split(r"(?<=\S) (?=\S)", text))
             else:
                 pieces.append(text.split(" "))
         known = self.words
-        new = {w for words in pieces for w in words[1:] if w not in known}
-        fresh = self.learn(list(new))
-        if len(known) + len(fresh) <= KEPT_WORDS:
-            known.update((w, ids) for w, ids in fresh.items() if len(w) <= 64)
-        if all(w in known for w in fresh):
-            return [self.plain(p[0]) + b"".join([known[w] for w in p[1:]]) for p in pieces]
-        return [self.plain(p[0]) + b"".join([known.get(w) or fresh[w] for w in p[1:]]) for p in pieces]
+        found = [list(map(known.get, p[1:])) for p in pieces]
+        missing = [i for i, ids in enumerate(found) if None in ids]
+        if missing:
+            fresh = self.learn(list({w for i in missing for w, ids in zip(pieces[i][1:], found[i]) if ids is None}))
+            for i in missing:
+                found[i] = [fresh[w] if ids is None else ids for w, ids in zip(pieces[i][1:], found[i])]
+            if len(known) + len(fresh) <= KEPT_WORDS:
+                known.update((w, ids) for w, ids in fresh.items() if len(w) <= 64)
+        return [self.beginning(p[0]) + b"".join(ids) for p, ids in zip(pieces, found)]
 
 
 def write_tokens(documents: DataFrame, tokenizer_file: str, path: str, end_id: int = 0) -> None:

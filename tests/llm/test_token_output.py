@@ -46,3 +46,14 @@ def test_files_hold_every_document_in_order(spark):
         assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
     assert token_output(documents.limit(0), FILE).count() == 0
+
+
+def test_equal_beginnings_are_encoded_once():
+    """Made-up texts, some with white space that keeps them from being cut at every space."""
+    encoder = WordEncoder(PLAIN.to_str())
+    texts = ["same start", "same end", "same  gap", " same", "same ", "same\n start", "same \tstart", "", None]
+    whole = [encoder.plain(t or "") for t in texts]
+    asked, plain = [], encoder.plain
+    encoder.plain = lambda text: asked.append(text) or plain(text)
+    assert encoder.encode(texts) == whole == encoder.encode(texts)
+    assert len(asked) == len(set(asked)) and asked.count("same") == 1
