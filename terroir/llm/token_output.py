@@ -15,13 +15,14 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from terroir.llm.elias_fano import EliasFano
 from terroir.llm.words import slices
@@ -30,6 +31,13 @@ from terroir.session import fresh_dir
 BLOCK_TOKENS = 1 << 20
 #: A space beside another white character. It begins with a plain character, which is searched for fast.
 BESIDE_WHITE = re.compile(r" (?:\s|(?<=\s ))")
+#: Runs of letters, digits and marks, and single line ends, are always cut from each other. Apostrophes, more white
+#: characters and rarer letters follow other rules, and added tokens hold a "<": words with one of these are left whole.
+PARTS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]++|[0-9]++|[!-&(-/:;=-@\[-`{-~]++|\n")
+SIMPLE = re.compile(r"[!-&(-;=-~\nÀ-ÖØ-öø-ɏ]+")
+#: The characters by which byte-level vocabularies show bytes.
+HIDDEN = [*range(33), *range(127, 161), 173]
+SHOWN = {b: b for b in range(256)} | {b: 256 + n for n, b in enumerate(HIDDEN)}
 #: Ids of so many different words are kept by each worker.
 KEPT_WORDS = 1_000_000
 
@@ -39,11 +47,34 @@ BLOCKS = (
 )
 
 
+class KeptIds(dict):
+    """Ids by text, worked out when first asked for and kept while there is room."""
+
+    def __init__(self, ids_of: Callable[[str], bytes]):
+        super().__init__()
+        self.ids_of, self.missed = ids_of, 0
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self.ids_of(text)
+        if len(self) < KEPT_WORDS and len(text) <= 64:
+            self[text] = ids
+        else:
+            self.missed += 1
+        return ids
+
+    def renew(self) -> None:
+        """Start anew if as many texts were missing as there is room for."""
+        if self.missed >= KEPT_WORDS:
+            self.clear()
+            self.missed = 0
+
+
 class WordEncoder:
     """Encodes texts with a byte-level tokenizer, each different word once.
 
     Such a tokenizer never joins characters across a single space between two visible
-    characters, so texts can be cut there and the ids of each piece be reused.
+    characters, so texts can be cut there and the ids of each piece be reused. New words are
+    cut further by the tokenizer's own rule: a word with a comma has the ids of the word and of the comma.
     """
 
     _kept: dict[str, WordEncoder] = {}
@@ -51,71 +82,56 @@ class WordEncoder:
     def __init__(self, content: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(content)
-        size = self.tokenizer.get_vocab_size()
+        rule, size = self.tokenizer.pre_tokenizer, self.tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
-        self.spaced = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
-        self.words: dict[str, bytes] = {}
-        self.beginnings: dict[str, bytes] = {}
+        self.tokenize, self.raw = self.tokenizer.model.tokenize, [i.to_bytes(self.dtype.itemsize, "little") for i in range(size)]
+        self.by_parts = isinstance(rule, ByteLevel) and rule.use_regex and self.tokenizer.normalizer is None
+        self.by_parts &= all("<" in t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.words, self.parts, self.beginnings = KeptIds(self.word), KeptIds(self.part), KeptIds(lambda text: self.plain(text))
 
     @classmethod
     def shared(cls, content: str) -> WordEncoder:
-        """One encoder for all tasks of a worker process; a full store of words starts anew."""
+        """One encoder for all tasks of a worker process."""
         encoder = cls._kept.setdefault(content, None) or cls(content)
         cls._kept[content] = encoder
-        if len(encoder.words) >= KEPT_WORDS:
-            encoder.words.clear()
-        if len(encoder.beginnings) >= KEPT_WORDS:
-            encoder.beginnings.clear()
+        for kept in (encoder.words, encoder.parts, encoder.beginnings):
+            kept.renew()
         return encoder
 
     def plain(self, text: str) -> bytes:
         """Ids of a text, encoded as a whole."""
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
-    def beginning(self, piece: str) -> bytes:
-        """Ids of the first piece of a text. Short ones are kept."""
-        ids = self.beginnings.get(piece)
-        if ids is None:
-            ids = self.plain(piece)
-            if len(piece) <= 64 and len(self.beginnings) < KEPT_WORDS:
-                self.beginnings[piece] = ids
-        return ids
-
-    def learn(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of words that follow a space."""
-        found = {}
-        groups = [words[i : i + 1000] for i in range(0, len(words), 1000)]
-        encoded = self.tokenizer.encode_batch_fast([" " + " ".join(g) for g in groups], add_special_tokens=False)
-        for group, one in zip(groups, encoded):
-            ids = np.array(one.ids, self.dtype)
-            starts = np.flatnonzero(self.spaced[ids])
-            if len(starts) != len(group):
-                found |= {w: self.plain(" " + w) for w in group}
-                continue
-            raw, size = ids.tobytes(), self.dtype.itemsize
-            cuts = [*(starts * size).tolist(), len(raw)]
-            found |= {w: raw[a:b] for w, a, b in zip(group, cuts, cuts[1:])}
-        return found
+    def part(self, part: str) -> bytes:
+        """Ids of a part that the tokenizer's rule cuts no further."""
+        return self.joined(part.encode().decode("latin-1").translate(SHOWN))
+
+    def joined(self, shown: str) -> bytes:
+        """Ids of a part in the characters of the vocabulary."""
+        raw = self.raw
+        return b"".join([raw[t.id] for t in self.tokenize(shown)])
+
+    def word(self, word: str) -> bytes:
+        """Ids of a word that follows a space."""
+        if self.by_parts:
+            if word.isascii() and word.isalpha():
+                return self.joined("Ġ" + word)
+            if SIMPLE.fullmatch(word) and "\n\n" not in word:
+                first, *rest = PARTS.findall(word)
+                return self.words[first] + b"".join([self.parts[p] for p in rest]) if rest else self.part(" " + word)
+        return self.plain(" " + word)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of every text, as bytes; a null text is an empty one."""
-        pieces = []
+        found, known = [], self.words.__getitem__
         for text in texts:
             text = text or ""
             if BESIDE_WHITE.search(text) or text[:1].isspace() or text[-1:].isspace():
-                pieces.append(re.split(r"(?<=\S) (?=\S)", text))
+                first, *rest = re.split(r"(?<=\S) (?=\S)", text)
             else:
-                pieces.append(text.split(" "))
-        known = self.words
-        found = [list(map(known.get, p[1:])) for p in pieces]
-        missing = [i for i, ids in enumerate(found) if None in ids]
-        if missing:
-            fresh = self.learn(list({w for i in missing for w, ids in zip(pieces[i][1:], found[i]) if ids is None}))
-            for i in missing:
-                found[i] = [fresh[w] if ids is None else ids for w, ids in zip(pieces[i][1:], found[i])]
-            if len(known) + len(fresh) <= KEPT_WORDS:
-                known.update((w, ids) for w, ids in fresh.items() if len(w) <= 64)
-        return [self.beginning(p[0]) + b"".join(ids) for p, ids in zip(pieces, found)]
+                first, *rest = text.split(" ")
+            found.append(self.beginnings[first] + b"".join(map(known, rest)))
+        return found
 
 
 def write_tokens(documents: DataFrame, tokenizer_file: str, path: str, end_id: int = 0) -> None:

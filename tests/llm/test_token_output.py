@@ -57,3 +57,13 @@ def test_equal_beginnings_are_encoded_once():
     encoder.plain = lambda text: asked.append(text) or plain(text)
     assert encoder.encode(texts) == whole == encoder.encode(texts)
     assert len(asked) == len(set(asked)) and asked.count("same") == 1
+
+
+def test_marks_are_cut_from_new_words():
+    """Made-up texts in which one word stands beside different marks."""
+    encoder = WordEncoder(PLAIN.to_str())
+    texts = ["x größer größer, größer. größer\nGrößer;; größer12 (größer)", "x größer's größer\n\nx <|endoftext|>größer größer中, 1²."]
+    asked, tokenize = [], encoder.tokenize
+    encoder.tokenize = lambda part: asked.append(part) or tokenize(part)
+    assert encoder.encode(texts) == [encoder.plain(t) for t in texts]
+    assert len(asked) == len(set(asked)) and "ĠgrÃ¶ÃŁer" in asked
