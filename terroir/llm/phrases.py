@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from terroir.llm.key_filter import key_filter, may_hold
+from terroir.llm.key_filter import KeyFilter, key_filter, may_hold
 from terroir.llm.storage import stored
 from terroir.llm.words import mixed, slices, spans_hash
 
@@ -144,7 +144,7 @@ def frequent_runs(texts: DataFrame, words: DataFrame) -> DataFrame:
     return stored(texts.mapInArrow(run, "keys binary"), "runs")
 
 
-def counted(runs: DataFrame, size: int, pairs: np.ndarray | None = None, **chosen: np.ndarray) -> DataFrame:
+def counted(runs: DataFrame, size: int, pairs: KeyFilter | None = None, **chosen: KeyFilter) -> DataFrame:
     """Count phrases of ``size`` words: ``key, start_key, rest_key`` (all words but the last, but the first) ``, f``.
 
     Phrases with a pair of words outside the filter ``pairs`` are left out. ``chosen`` are filters of which one must hold the
@@ -208,7 +208,7 @@ def above(phrases: DataFrame, limits: DataFrame, column: str) -> DataFrame:
     return phrases.join(limits, "lang").where(F.col(column) >= F.col("limit"))
 
 
-def grown(runs: DataFrame, pairs: DataFrame, pairs_filter: np.ndarray, limits: DataFrame) -> DataFrame:
+def grown(runs: DataFrame, pairs: DataFrame, pairs_filter: KeyFilter, limits: DataFrame) -> DataFrame:
     """All surviving phrases that reach the limit of their language.
 
     Grown are the beginnings whose bound reaches it, and phrases that reach it are also looked up with a word before

@@ -75,3 +75,17 @@ def test_blocks_may_cut_anywhere(monkeypatch):
 
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_filters_of_few_keys_are_small_when_sent(spark):
+    import pickle
+
+    import numpy as np
+
+    keys = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 1000)
+    table = spark.createDataFrame([(int(k),) for k in keys], "key long")
+    sent = pickle.dumps(phrases.key_filter(table))
+    assert len(sent) < 100_000
+    received = pickle.loads(sent)
+    assert phrases.may_hold(received, keys.view(np.uint64)).all()
+    assert phrases.may_hold(received, (keys + 2**40).view(np.uint64)).sum() < 10
