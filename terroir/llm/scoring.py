@@ -173,7 +173,7 @@ class LanguageModel:
         follow = follow.astype(np.float32)
         prior = np.log((follow + share) / (follow.sum(axis=1, keepdims=True) + SMOOTH))
         plus = SMOOTH * (single + 0.5) / sizes[class_of]
-        return cls(place, class_of, follow, prior, share, plus, Attention(COMMON, SINGLE + GROUPS))
+        return cls(place.astype(np.uint16), class_of.astype(np.uint16), follow, prior, share, plus, Attention(COMMON, SINGLE + GROUPS))
 
     def inputs(self, ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Class of every id, the id before it, and the places of that id and of the one before that."""
@@ -185,13 +185,14 @@ class LanguageModel:
         """Train the attention weights on every window, ``again`` times; returns how many windows there were."""
         group, before, now, last = self.inputs(ids, first)
         places, counted = windows(ids, first)
+        count, share = self.follow[before, group], self.share[group]
+        less = np.log((np.maximum(count - 1, 0) + share) / (count + share))
 
         def prior(rows: np.ndarray) -> np.ndarray:
             """Without the pair to be predicted, which the counts hold too."""
             at = places[rows][counted[rows]]
-            result, own = self.prior[before[at]], (np.arange(len(at)), group[at])
-            count, share = self.follow[before[at], group[at]], self.share[group[at]]
-            result[own] += np.log((np.maximum(count - 1, 0) + share) / (count + share))
+            result = self.prior.take(before[at], axis=0)
+            result[np.arange(len(at)), group[at]] += less[at]
             return result
 
         if len(places):
@@ -206,7 +207,7 @@ class LanguageModel:
         for start in range(0, len(places), batch):
             rows, used = places[start : start + batch], counted[start : start + batch]
             at = rows[used]
-            total[at] += self.attention.log_chance(now[rows], last[rows], group[rows], used, self.prior[before[at]])
+            total[at] += self.attention.log_chance(now[rows], last[rows], group[rows], used, self.prior.take(before[at], axis=0))
         return np.add.reduceat(total, first[:-1], dtype=np.float64) if len(total) else np.zeros(0)
 
 

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from terroir.llm import scoring
-from terroir.llm.attention import Attention, windows
+from terroir.llm.attention import Attention, gathering, windows
 
 RANKS = open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb").read()
 
@@ -75,6 +75,31 @@ def test_gradient_matches_differences():
         model.weights[name][at] = old
 
 
+def test_batched_attention_equals_a_plain_loop():
+    rng = np.random.default_rng(5)
+    model = Attention(20, 6, size=4, hidden=5)
+    w = model.weights = {k: rng.normal(size=v.shape) for k, v in model.weights.items()}
+    first = np.array([0, 7, 90, 110])  # texts of one window and of several
+    places, counted = windows(np.zeros(110), first)
+    now, last, target = rng.integers(0, 20, 110)[places], rng.integers(0, 20, 110)[places], rng.integers(0, 6, 110)[places]
+    expected = []
+    for row, place in zip(*np.nonzero(counted)):
+        x = w["now"][now[row]] + w["last"][last[row]] + w["place"]
+        share = np.exp(x[: place + 1] @ w["key"] @ (x[place] @ w["query"]) / 2)
+        z = share @ (x[: place + 1] @ w["value"]) / share.sum()
+        y = np.maximum(x[place] @ w["direct"] + z @ w["gathered"] + w["shift"][0], 0) @ w["out"] + w["base"][0]
+        expected.append(y[target[row, place]] - np.log(np.exp(y).sum()))
+    assert model.log_chance(now, last, target, counted) == pytest.approx(np.array(expected))
+
+
+def test_places_that_are_only_context_gather_nothing():
+    _, counted = windows(np.zeros(1600), np.array([0, 1600]))
+    gathers = np.zeros_like(counted)
+    for some, own in gathering(counted):
+        gathers[some, own] = True
+    assert (gathers == counted).all() and gathers.sum() == 1600
+
+
 def test_windows_count_every_place_once():
     first = np.cumsum([0, 0, 1, 31, 32, 33, 58, 59, 500, 0])
     places, counted = windows(np.zeros(first[-1]), first)
